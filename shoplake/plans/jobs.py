@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import reports
+from shoplake.plans import analytics, quality, reports
 from shoplake.plans.tables import ShopTables
 
 
@@ -223,3 +223,56 @@ def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return ShopTables(spark, source_dir).orders
+
+
+def quarantine_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ShopTables(spark, source_dir)
+    return quality.quarantine_orders(t.raw_orders, t.customers, t.products)
+
+
+def quarantine_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quarantine_customers(ShopTables(spark, source_dir).raw_customers)
+
+
+def quarantine_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quarantine_products(ShopTables(spark, source_dir).raw_products)
+
+
+def reconcile_order_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ShopTables(spark, source_dir)
+    return quality.reconcile_order_values(t.raw_orders, t.customers, t.products, t.as_of)
+
+
+def cleaning_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ShopTables(spark, source_dir)
+    return quality.cleaning_quality_report(t.raw_customers, t.raw_products, t.raw_orders, t.as_of)
+
+
+def approx_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_unique_customers(ShopTables(spark, source_dir).orders)
+
+
+def approx_monthly_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_monthly_unique_customers(ShopTables(spark, source_dir).orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ShopTables(spark, source_dir)
+    return analytics.approx_order_value_quantiles(t.orders, t.products)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_top_products(ShopTables(spark, source_dir).orders)
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_revenue_forecast(ShopTables(spark, source_dir).orders)
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_demand_forecast(ShopTables(spark, source_dir).orders)
+
+
+def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ShopTables(spark, source_dir)
+    return analytics.customer_value_clusters(t.orders, as_of=t.as_of)
