@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import analytics, quality, reports
+from shoplake.plans import analytics, identity, pipeline, quality, reports
 from shoplake.plans.tables import ShopTables
 
 
@@ -276,3 +276,19 @@ def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ShopTables(spark, source_dir)
     return analytics.customer_value_clusters(t.orders, as_of=t.as_of)
+
+
+def resolve_customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.resolve_customer_identities(ShopTables(spark, source_dir).raw_customers)
+
+
+def clean_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.clean_star_schema(spark, source_dir)
+
+
+def publish_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.publish_star_schema(spark, source_dir)
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.dashboard_refresh(spark, source_dir)
