@@ -43,3 +43,34 @@ def generate_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     return generate.generate_dataset(
         spark, run_dir(spark, "generate_dataset"), n_customers, n_products, n_orders, SEED
     )
+
+
+def generate_order_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream as many generated orders as the order feed holds, then read the CSV folder back."""
+    from pyspark.sql import functions as F
+
+    from shoplake.session import prepare_session, run_dir
+    from shoplake.sources import read_csv
+    from shoplake.streaming.generator import run_order_stream
+    from pyspark.sql import types as T
+
+    prepare_session(spark)
+    t = ShopTables(spark, source_dir)
+    n_customers, n_products, _ = _sizes(spark, source_dir)
+    total = t.order_feed.count()
+    work = run_dir(spark, "generate_order_stream")
+    run_order_stream(spark, f"{work}/out", f"{work}/checkpoint", n_customers, n_products, total, SEED)
+    schema = T.StructType(
+        [
+            T.StructField("order_id", T.StringType()),
+            T.StructField("customer_id", T.LongType()),
+            T.StructField("product_id", T.LongType()),
+            T.StructField("quantity", T.LongType()),
+            T.StructField("order_timestamp", T.StringType()),
+            T.StructField("payment_method", T.StringType()),
+            T.StructField("status", T.StringType()),
+            T.StructField("shipping_city", T.StringType()),
+            T.StructField("order_value", T.DecimalType(18, 2)),
+        ]
+    )
+    return read_csv(spark, f"{work}/out", schema).where(F.col("order_id").isNotNull())

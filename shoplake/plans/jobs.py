@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import analytics, identity, pipeline, quality, reports
+from shoplake.plans import analytics, identity, incremental, pipeline, quality, reports
+from shoplake.schemas import ORDER_COLUMNS
 from shoplake.plans.tables import ShopTables
 
 
@@ -292,3 +293,29 @@ def publish_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.dashboard_refresh(spark, source_dir)
+
+
+def _state_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """A stable folder for a job's stored tables, one per source folder, so reruns resume."""
+    import hashlib
+
+    from shoplake.session import shared_dir
+
+    tag = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/shoplake-state/{job}/{tag}"
+
+
+def incremental_clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ShopTables(spark, source_dir)
+    table = incremental.incremental_clean_orders(
+        spark, t.raw_orders, t.customers, t.products, _state_dir(spark, "incremental_clean_orders", source_dir)
+    )
+    return table.select(*ORDER_COLUMNS)
+
+
+def upsert_orders_from_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ShopTables(spark, source_dir)
+    return incremental.upsert_orders_from_feed(
+        spark, t.orders, t.order_feed, t.customers, t.products,
+        _state_dir(spark, "upsert_orders_from_feed", source_dir),
+    )
