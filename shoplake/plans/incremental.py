@@ -174,3 +174,49 @@ def upsert_orders_from_feed(
             .parquet(path)
         )
     return spark.read.parquet(path).select(*UPSERT_COLUMNS)
+
+
+# -- reference SQL (DuckDB) -------------------------------------------------
+
+def _feed_orders_sql() -> str:
+    from shoplake.plans import sqltext as q
+
+    arrival = "(arrival_ts at time zone 'UTC')"
+    return f"""select feed_offset, {arrival} as arrival_ts,
+  {q.blank('order_id')} as order_id,
+  {q.whole_number('customer_id')} as customer_id,
+  {q.whole_number('product_id')} as product_id,
+  {q.quantity('quantity')} as quantity,
+  coalesce({q.timestamp('order_timestamp')}, {arrival}) as order_timestamp,
+  {q.title(q.blank('payment_method'))} as payment_method,
+  {q.title(q.blank('status'))} as status,
+  {q.title(q.blank('shipping_city'))} as shipping_city
+from order_feed"""
+
+
+# The order feed cleaned, key-filtered and priced (no deduplication), appended
+# to CLEAN_TABLES_SQL as the views feed_orders and priced_feed.
+FEED_TABLES_SQL = f""", feed_orders as ({_feed_orders_sql()}),
+priced_feed as (
+  select f.feed_offset, f.arrival_ts, f.order_id, f.customer_id, f.product_id, f.quantity, f.order_timestamp,
+    f.payment_method, f.status, f.shipping_city, cast(p.price * f.quantity as decimal(18,2)) as order_value,
+    strftime(f.order_timestamp, '%Y-%m') as month
+  from feed_orders f join clean_products p using (product_id)
+  where f.customer_id in (select customer_id from clean_customers))
+"""
+
+UPSERT_ORDERS_FROM_FEED_SQL = (
+    cleaning.CLEAN_TABLES_SQL
+    + FEED_TABLES_SQL
+    + """, latest as (
+  select * from (select *, row_number() over (partition by order_id order by feed_offset desc) as rn
+    from priced_feed) where rn = 1)
+select order_id, customer_id, product_id, quantity, order_timestamp, payment_method, status, shipping_city,
+  order_value, month, 'feed' as source from latest
+union all
+select order_id, customer_id, product_id, quantity, order_timestamp, payment_method, status, shipping_city,
+  order_value, month, 'export' as source from clean_orders
+where order_id not in (select order_id from latest)"""
+)
+
+INCREMENTAL_CLEAN_ORDERS_SQL = cleaning.CLEAN_ORDERS_SQL
