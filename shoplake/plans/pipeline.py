@@ -89,10 +89,11 @@ def publish_star_schema(
 ) -> DataFrame:
     """Publish clean customers, products and orders as catalog tables of ``database``.
 
-    ``orders`` is partitioned by ``month``.  Each table is replaced on a
-    rerun.  The database is created at ``location`` (by default a folder in
-    the session's shared folder) if it does not exist yet.  Returns the row
-    count read back from each published table.
+    ``orders`` is partitioned by ``month``.  Each table is stored in its own
+    folder under ``location`` (by default a folder in the session's shared
+    folder) and replaced on a rerun, also by a new session whose catalog has
+    not seen it yet.  Returns the row count read back from each published
+    table.
     """
     from shoplake.session import shared_dir
 
@@ -101,7 +102,7 @@ def publish_star_schema(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{where}'")
     outputs = {"customers": tables.customers, "products": tables.products, "orders": tables.orders}
     for name, df in outputs.items():
-        writer = df.write.mode("overwrite").format("parquet")
+        writer = df.write.mode("overwrite").format("parquet").option("path", f"{where}/{name}")
         if name == "orders":
             writer = writer.partitionBy("month")
         writer.saveAsTable(f"`{database}`.`{name}`")
