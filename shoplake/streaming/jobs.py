@@ -18,10 +18,22 @@ from shoplake.streaming import feed
 from shoplake.streaming.feed import FEED_ORDER_COLUMNS, FeedSource, Trigger
 
 
+class _Dimensions:
+    """Clean customers and products, materialised once for the whole stream.
+
+    A stream-static join re-evaluates the static side in every micro-batch;
+    checkpointing the clean dimensions first means each batch reads stored
+    tables instead of re-running the dimension cleaning.
+    """
+
+    def __init__(self, tables: ShopTables):
+        self.customers = tables.customers.checkpoint()
+        self.products = tables.products.checkpoint()
+
+
 def _setup(spark: SparkSession, source_dir: str, work_dir: str | None, job: str):
-    tables = ShopTables(spark, source_dir)
     work = (work_dir or run_dir(spark, job)).rstrip("/")
-    return tables, work
+    return _Dimensions(ShopTables(spark, source_dir)), work
 
 
 def stream_orders(spark: SparkSession, feed_dir: str, source_dir: str, work_dir: str | None = None) -> DataFrame:
