@@ -264,3 +264,14 @@ def find_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
         .select("doc_id", "n_shingles", "set_key", "component_id", "kept")
     )
+
+
+def keep_one(documents: DataFrame, percent: int = 85) -> DataFrame:
+    """The rows of ``documents`` that stand for their near-duplicate group.
+
+    Repeated rows of a kept id count as copies of it, and one of them stays.
+    Rows without ``doc_id`` stay unless their set is that of a row with one.
+    """
+    groups = find_groups(documents, percent).where("kept").groupBy("doc_id").agg(F.min("set_key").alias("set_key"))
+    with_id = documents.join(groups.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return with_id.unionByName(documents.where("doc_id is null"))

@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import language, near_duplicates, packing, quality_rules, toxicity
+from shoplake.llm import (
+    language,
+    mixing,
+    near_duplicates,
+    packing,
+    pseudonyms,
+    quality_rules,
+    repeated_passages,
+    shuffling,
+    toxicity,
+)
 from shoplake.llm.common import read_documents
 
 
@@ -67,3 +77,34 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_duplicates.find_groups(read_documents(spark, source_dir)).select(
         "doc_id", "n_shingles", "component_id", "kept"
     )
+
+
+def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str = "rotate-this-key") -> DataFrame:
+    """Every document with personal data replaced by keyed pseudonyms of the same format."""
+    return pseudonyms.replace_personal_data(read_documents(spark, source_dir), key)
+
+
+def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents sampled so that sources, languages and text forms meet smoothed target shares."""
+    return mixing.mix(read_documents(spark, source_dir)).select(
+        "doc_id", "source", "lang", "topic", "tokens", "probability"
+    )
+
+
+def shuffled_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shard and place of every document after a global shuffle into 16 shards of equal row counts."""
+    shards = shuffling.shuffle_into_shards(read_documents(spark, source_dir))
+    return shards.select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each document keeps once passages of 400 bytes that occur elsewhere are removed."""
+    return repeated_passages.remove_repeats(read_documents(spark, source_dir))
