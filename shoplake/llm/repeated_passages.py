@@ -224,11 +224,14 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     filed = stage(_file(texts), "stretches")
     results = []
     for block in (32, 1, 0):
+        # Most anchors occur once; the rest of the work skips their stretches.
+        shared = filed.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+        filed = stage(filed.join(shared, "anchor", "left_semi"), "shared-stretches")
         kinds = filed.groupBy("anchor", "whole", "count").agg(
             F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_key", "first", "at")).alias("one")
         )
         anchors = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
-        kinds = stage(kinds.join(anchors, "anchor").where("kinds > 1 or copies > 1"), "stretch-kinds")
+        kinds = stage(kinds.join(anchors, "anchor"), "stretch-kinds")
         equal = kinds.where("copies > 1").select("anchor", "whole", "count")
         results.append(filed.join(equal, ["anchor", "whole", "count"], "left_semi").select("text_key", "first", "count"))
         if block == 0:
