@@ -76,3 +76,19 @@ def byte_chunks(texts: Sequence[str | None], limit: int = 1 << 20) -> Iterator[t
             start, size = i + 1, 0
     if start < len(texts):
         yield start, len(texts)
+
+
+# Keys of this many rows take some tens of megabytes on each executor.
+BROADCAST_ROWS = 1_000_000
+
+
+def keep_listed(frame: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows of ``frame`` whose ``column`` is among ``keys``, a stored table.
+
+    ``keys`` is counted first: a short list is sent to all executors, which
+    saves shuffling the texts of ``frame``; a long one is joined by shuffle.
+    """
+    listed = keys.select(column).distinct()
+    if keys.count() <= BROADCAST_ROWS:
+        listed = F.broadcast(listed)
+    return frame.join(listed, column, "left_semi")

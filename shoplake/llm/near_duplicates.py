@@ -13,7 +13,9 @@ form groups.
   first, which skips the long lists that common passages cause.
 * In each list all classes are first compared with one of them, which joins
   a group of many copies without listing its pairs.  Only classes of a list
-  that are still in different groups are then compared with each other.
+  that are still in different groups are then compared with each other; in
+  long lists only those that also share one of the rarest shingles of their
+  full sets.
 * Every compared pair is counted on whole signatures and confirmed on the
   full sets.
 
@@ -27,16 +29,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import byte_chunks, stage
+from shoplake.llm.common import byte_chunks, keep_listed, stage
 
 SHINGLE = 5
 COORDINATES = 64
 MATCHES = 34
 PREFIX = COORDINATES - MATCHES + 1
-HUB_ROUNDS = 3
+# Lists longer than this are not compared pair by pair.
+CROWD = 64
 FREQUENCY_BITS = 20
 
 _rng = np.random.default_rng(20240229)
@@ -189,20 +192,74 @@ def _alike(a: Column, b: Column) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
 
 
-def _confirm(pairs: DataFrame, documents: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are linked: by signature first, then by full sets."""
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = nodes.join(classes.select("node", "set_key"), "node")
-    texts = documents.select("doc_id", "text").join(wanted.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+def _sides(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``pairs`` with the columns of both classes, prefixed ``a_`` and ``b_``."""
+    for side in "ab":
+        named = nodes.select(*[F.col(c).alias(f"{side}_{c}") for c in nodes.columns])
+        pairs = pairs.join(named, F.col(side) == F.col(f"{side}_node"))
+    return pairs
+
+
+def _read_sets(nodes: DataFrame, posted: DataFrame, documents: DataFrame) -> DataFrame:
+    """``node, n_shingles, shingles``: full sets, made again from the texts."""
+    wanted = stage(nodes.join(posted.select("node", "set_key"), "node"), "wanted-sets")
+    texts = keep_listed(documents.select("doc_id", "text"), wanted.withColumnRenamed("node", "doc_id"), "doc_id")
     sets = _describe(texts, with_set=True).withColumnRenamed("doc_id", "node")
+    # An id on several texts brings them all; the set key picks the right one.
     sets = sets.join(wanted, ["node", "set_key"], "left_semi").dropDuplicates(["node"])
-    sets = stage(sets.select("node", "n_shingles", "signature", "shingles"), "candidate-sets")
-    left, right = (sets.select(*[F.col(c).alias(f"{side}_{c}") for c in sets.columns]) for side in "ab")
+    return stage(sets.select("node", "n_shingles", "shingles"), "sets")
+
+
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of many similar sets, with their ``place`` in each set's order."""
+    items = sets.select("node", F.col("n_shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    frequency = items.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("n", "shingle"))
+    reach = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    placed = items.join(frequency, "shingle").withColumn("place", rank)
+    return stage(placed.where((F.col("place") <= reach) & (F.col("n") > 1)).drop("n"), "rare-shingles")
+
+
+def _crowded_pairs(rare: DataFrame, groups: DataFrame, percent: int, with_all: bool) -> DataFrame:
+    """Pairs ``a, b`` of different groups that can be linked, among many similar sets.
+
+    Works like the join on signatures, on the sets themselves: linked sets
+    share one of their rarest shingles, at a place that the overlap they need
+    allows.  A copy with a few edits of its own has only its own shingles
+    there and meets nobody.  Unless ``with_all``, each list is compared with
+    one of its sets only.
+    """
+    posts = rare.join(groups, "node")
+    left, right = (posts.select("shingle", *[F.col(c).alias(f"{s}_{c}") for c in ("node", "size", "place", "group")]) for s in "ab")
+    if not with_all:
+        first = F.min(F.struct("b_place", "b_node", "b_size", "b_group")).alias("one")
+        right = right.groupBy("shingle").agg(first).select("shingle", "one.*")
+    overlap = F.ceil((F.col("a_size") + F.col("b_size")) * percent / (100 + percent))
+    joined = left.join(
+        right,
+        (left["shingle"] == right["shingle"])
+        & ((F.col("a_node") < F.col("b_node")) if with_all else F.lit(True))
+        & (F.col("a_group") != F.col("b_group"))
+        & (F.col("a_place") <= F.col("a_size") - overlap + 1)
+        & (F.col("b_place") <= F.col("b_size") - overlap + 1),
+    )
+    return joined.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
+
+
+def _confirm(pairs: DataFrame, posted: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are linked: by signature first, then by full sets.
+
+    Only classes with a matching signature have their texts read again.
+    """
+    matching = _sides(pairs, posted.select("node", "signature")).where(
+        _alike(F.col("a_signature"), F.col("b_signature")) >= MATCHES
+    )
+    matching = stage(matching.select("a", "b"), "matches")
+    nodes = matching.select(F.col("a").alias("node")).union(matching.select("b")).distinct()
+    sets = _read_sets(nodes, posted, documents)
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
     return (
-        pairs.join(left, F.col("a") == F.col("a_node"))
-        .join(right, F.col("b") == F.col("b_node"))
-        .where(_alike(F.col("a_signature"), F.col("b_signature")) >= MATCHES)
+        _sides(matching, sets)
         .where(shared * 100 >= (F.col("a_n_shingles") + F.col("b_n_shingles") - shared) * percent)
         .select("a", "b")
     )
@@ -227,36 +284,47 @@ def find_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     posts = _postings(classes)
     shared = posts.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token")
     posts = stage(posts.join(shared, "token", "left_semi"), "postings")
-    groups = posts.select("node", F.col("node").alias("group")).distinct()
+    nodes = posts.select("node").distinct()
+    posted = stage(classes.join(nodes, "node", "left_semi"), "posted-classes")
+    groups = nodes.withColumn("group", F.col("node"))
     links = None
-    close = F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent
-    for turn in range(HUB_ROUNDS + 1):
-        open_posts = posts.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-        undecided = (
+    rare = None
+    for turn in ("one", "crowd", "all"):
+        open_posts = posts.join(groups, "node")
+        lists = stage(
             open_posts.groupBy("token")
             .agg(
                 F.min("group").alias("low"),
                 F.max("group").alias("high"),
-                F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "group", "size")).alias("hub"),
+                F.count(F.lit(1)).alias("n"),
+                F.min(F.struct(F.xxhash64("node"), "node", "group", "size")).alias("hub"),
             )
-            .where("low < high")
+            .where("low < high"),
+            "open-lists",
         )
-        if turn < HUB_ROUNDS:
-            hubs = undecided.select("token", F.col("hub.node").alias("hub"), F.col("hub.group").alias("hub_group"), F.col("hub.size").alias("hub_size"))
-        else:
-            mixed = open_posts.join(undecided.select("token"), "token", "left_semi")
-            hubs = mixed.select("token", F.col("node").alias("hub"), F.col("group").alias("hub_group"), F.col("size").alias("hub_size"))
-            close = close & (F.col("node") < F.col("hub"))
-        pairs = open_posts.join(hubs, "token").where((F.col("group") != F.col("hub_group")) & close)
-        pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-        pairs = stage(pairs, "pairs")
-        if pairs.isEmpty():
-            if turn < HUB_ROUNDS:
+        crowds = lists.where(F.col("n") > CROWD).select("token")
+        if turn == "crowd":
+            if crowds.isEmpty():
                 continue
-            break
-        found = stage(_confirm(pairs, documents, classes, percent), "links")
+            crowd = open_posts.join(crowds, "token", "left_semi").select("node").distinct()
+            rare = _rare_shingles(_read_sets(crowd, posted, documents), percent)
+            pairs = _crowded_pairs(rare, groups, percent, with_all=False)
+        else:
+            if turn == "one":
+                others = lists.select("token", "hub.node", "hub.group", "hub.size")
+            else:
+                others = open_posts.join(lists.where(F.col("n") <= CROWD).select("token"), "token", "left_semi")
+            others = others.select("token", *[F.col(c).alias(f"other_{c}") for c in ("node", "group", "size")])
+            small, large = F.least("size", "other_size"), F.greatest("size", "other_size")
+            pairs = open_posts.join(others, "token").where(
+                (F.col("group") != F.col("other_group")) & (small * 100 >= large * percent)
+            )
+            pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+            if turn == "all" and rare is not None:
+                pairs = pairs.union(_crowded_pairs(rare, groups, percent, with_all=True))
+        found = stage(_confirm(stage(pairs.distinct(), "pairs"), posted, documents, percent), "links")
         links = found if links is None else links.union(found)
-        groups = components(links)
+        groups = nodes.join(components(links), "node", "left").withColumn("group", F.coalesce("group", "node"))
     by_class = classes.join(groups, "node", "left").select("set_key", F.coalesce("group", "node").alias("component_id"))
     return (
         described.join(by_class, "set_key", "left")

@@ -37,7 +37,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import stage
+from shoplake.llm.common import keep_listed, stage
 
 LENGTH = 400
 ANCHOR = 32
@@ -158,7 +158,8 @@ def _file(texts: DataFrame) -> DataFrame:
 def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """One row per text named in ``wanted`` with the list of its stretches."""
     lists = wanted.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "first", "count", "at")).alias("stretches"))
-    held = texts.join(lists.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    lists = stage(lists, "stretch-lists")
+    held = keep_listed(texts, lists, "text_key").dropDuplicates(["text_key"])
     return held.join(lists, "text_key")
 
 
