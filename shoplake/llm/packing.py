@@ -71,7 +71,7 @@ def tokenize(documents: DataFrame, ranks_file: str, capacity: int = 1024, keep_i
         for batch in batches:
             texts = [t if isinstance(t, str) else "" for t in batch["text"]]
             doc_ids = batch["doc_id"].astype("Int64").tolist()
-            for a, b in byte_chunks(texts, 1 << 22):
+            for a, b in byte_chunks(texts):
                 rows = []
                 for doc_id, text in zip(doc_ids[a:b], texts[a:b], strict=True):
                     ids = np.array([*encode(text), END_TOKEN], dtype="<u4")
@@ -202,23 +202,18 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     histogram = np.zeros(capacity + 1, dtype=np.int64)
     for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect():
         histogram[row["length"]] = row["n"]
-    slots = pd.DataFrame(plan(histogram, capacity).slots(), columns=["length", "first", "last", "sequence", "offset"])
-    slots = slots.sort_values(["length", "first"], kind="stable")
-    # One key that rises with (length, number) finds a piece's run by bisection.
-    span = np.int64(1) << 50
-    keys = (slots["length"].to_numpy() * span + slots["first"].to_numpy()).astype(np.int64)
-    first, sequence, offset = (slots[c].to_numpy() for c in ("first", "sequence", "offset"))
+    places = pieces.sparkSession.createDataFrame(
+        plan(histogram, capacity).slots() or [(0, 0, 0, 0, 0)], "length long, _first long, _last long, _sequence long, offset long"
+    )
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
 
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
-        run = np.searchsorted(keys, length.to_numpy() * span + number.to_numpy(), side="right") - 1
-        return pd.DataFrame({"sequence_id": sequence[run] + number.to_numpy() - first[run], "offset": offset[run]})
-
-    numbered = pieces.join(starts, ["length", "task"]).withColumn("_place", place("length", F.col("_before") + F.col("nth")))
+    number = F.col("_before") + F.col("nth")
+    numbered = pieces.join(starts, ["length", "task"]).withColumn("_number", number)
+    # Patterns bound the runs, so the table of places is small at any input size.
+    placed = numbered.join(F.broadcast(places), "length").where(F.col("_number").between(F.col("_first"), F.col("_last")))
     kept = [c for c in pieces.columns if c not in ("task", "nth")]
-    return numbered.select(*kept, "_place.sequence_id", "_place.offset")
+    return placed.select(*kept, (F.col("_sequence") + F.col("_number") - F.col("_first")).alias("sequence_id"), "offset")
 
 
 def pack_documents(documents: DataFrame, ranks_file: str | None = None, capacity: int = 1024, keep_ids: bool = False) -> DataFrame:
