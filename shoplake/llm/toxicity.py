@@ -101,16 +101,26 @@ def train(
     zero = ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), prior)
     if not len(texts) or toxic.min() == toxic.max():
         return zero
-    grams, passages, owner = passage_grams(texts)
-    if not len(grams):
+    buckets = 1 << BUCKET_BITS
+    found_in = np.zeros(buckets, np.int64)
+    parts, sizes, passages_before = [], [], 0
+    for a, b in byte_chunks(texts, 1 << 18):
+        grams, passages, owner = passage_grams(texts[a:b])
+        found_in += np.bincount(np.unique(owner[passages] << 32 | grams) & 0xFFFFFFFF, minlength=buckets)
+        sizes.append(np.bincount(passages, minlength=len(owner)))
+        parts.append((grams, passages + np.int32(passages_before), owner + a))
+        passages_before += len(owner)
+    owner = np.concatenate([p[2] for p in parts])
+    if not len(owner):
         return zero
-    # One row per (passage, n-gram), and only n-grams that enough texts hold.
-    pairs = np.unique(owner[passages].astype(np.int64) << 32 | grams)
-    known = np.bincount(pairs & 0xFFFFFFFF, minlength=1 << BUCKET_BITS) >= max(3, min_share * len(texts))
-    size = np.maximum(np.bincount(passages, minlength=len(owner)), 1).astype(np.float32)
-    keep = known[grams]
-    used, column = np.unique(grams[keep], return_inverse=True)
-    row = passages[keep]
+    size = np.maximum(np.concatenate(sizes), 1)
+    # Only n-grams that enough texts hold are trained.
+    known = found_in >= max(3, min_share * len(texts))
+    used = np.flatnonzero(known)
+    number = np.cumsum(known) - 1
+    column = np.concatenate([number[g[known[g]]] for g, _, _ in parts])
+    row = np.concatenate([p[known[g]] for g, p, _ in parts]).astype(np.int64)
+    del parts
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (len(used), dim))
     softmax = rng.normal(0, 0.1, (dim, 2))
@@ -152,7 +162,7 @@ def score_texts(model: ToxicityModel, texts: list[str]) -> np.ndarray:
     return odds / (1 + odds)
 
 
-def fit(documents: DataFrame, labels: DataFrame, per_class: int = 1500, max_chars: int = 20_000) -> ToxicityModel:
+def fit(documents: DataFrame, labels: DataFrame, per_class: int = 1200, max_chars: int = 20_000) -> ToxicityModel:
     """Train on at most ``per_class`` labelled documents of each class.
 
     The sample comes from the smallest hashes of ``doc_id``.  Documents above
