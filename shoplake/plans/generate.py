@@ -39,15 +39,15 @@ EMAIL_DOMAINS = ("example.com", "example.net", "example.org")
 
 # The fixed product catalogue: (category, product name), three names per category.
 CATALOGUE = (
-    ("Electronics", "iPhone 14"),
-    ("Electronics", "Samsung S23"),
-    ("Electronics", "OnePlus 11"),
-    ("Clothing", "Nike Shoes"),
-    ("Clothing", "Adidas T-Shirt"),
-    ("Clothing", "Puma Hoodie"),
-    ("Books", "Atomic Habits"),
-    ("Books", "Sapiens"),
-    ("Books", "Rich Dad Poor Dad"),
+    ("Kitchen", "Copperline Kettle"),
+    ("Kitchen", "Northmill Pepper Grinder"),
+    ("Kitchen", "Tava Cast-Iron Pan"),
+    ("Garden", "Fernhill Watering Can"),
+    ("Garden", "Moss & Pine Planter"),
+    ("Garden", "Sundial Pruning Shears"),
+    ("Stationery", "Inkwell Notebook"),
+    ("Stationery", "Quillon Fountain Pen"),
+    ("Stationery", "Papermoon Desk Calendar"),
 )
 # Order labels of the generator.
 PAYMENT_METHODS = ("UPI", "Card", "COD")

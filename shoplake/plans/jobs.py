@@ -271,7 +271,8 @@ def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.product_demand_forecast(ShopTables(spark, source_dir).orders)
+    t = ShopTables(spark, source_dir)
+    return analytics.product_demand_forecast(t.orders, as_of=t.as_of)
 
 
 def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:

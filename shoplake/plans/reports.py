@@ -144,8 +144,8 @@ def month_over_month_growth(orders: DataFrame) -> DataFrame:
     )
     growth = F.when(
         F.col("previous_revenue") != 0,
-        (F.col("revenue") - F.col("previous_revenue")) * 100 / F.col("previous_revenue"),
-    ).cast("double")
+        (F.col("revenue") - F.col("previous_revenue")).cast("double") * 100 / F.col("previous_revenue").cast("double"),
+    )
     return (
         cur.join(prev, "start", "left")
         .select("month", "revenue", "previous_revenue", growth.alias("growth_pct"))

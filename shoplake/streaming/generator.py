@@ -1,27 +1,39 @@
 """Stream mode of the generator: priced stand-in orders appended to a CSV folder.
 
-A ``rate-micro-batch`` source numbers the orders; each micro-batch takes the
-next ``rows_per_batch`` numbers, so the numbering depends only on the
-checkpoint, never on timing.  Order ``i`` is generated from ``(seed, i)``
-exactly as in batch mode, against fixed generated customers and products,
-and the file sink commits each batch once, so a restart continues with the
-next number, neither repeating nor skipping an order.
+A ``rate-micro-batch`` source numbers the orders, and the numbering depends
+only on the checkpoint, never on timing.  Order ``i`` is generated from
+``(seed, i)`` exactly as in batch mode, against fixed generated customers and
+products.  The file sink commits each batch once, and every number that the
+source hands out becomes a stored order, so a restart continues with the next
+number, neither repeating nor skipping an order.
 """
 
 from __future__ import annotations
 
-import re
 import time
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 from shoplake.plans import generate
 from shoplake.session import prepare_session
 from shoplake.sources.sinks import CSV_WRITE_OPTIONS
 
 
+def _order_writer(
+    spark: SparkSession, output_dir: str, checkpoint_dir: str, n_customers: int, n_products: int, seed: int, rows: int
+) -> DataStreamWriter:
+    """Writer that appends ``rows`` new orders per micro-batch to ``output_dir``."""
+    prepare_session(spark)
+    products = generate.generate_products(spark, n_products, seed)
+    numbers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows).load()
+    orders = generate.orders_for_rows(numbers, "value", n_customers, products, n_products, seed)
+    writer = orders.writeStream.format("csv").options(**CSV_WRITE_OPTIONS)
+    return writer.option("checkpointLocation", checkpoint_dir).option("path", output_dir).outputMode("append")
+
+
 def start_order_stream(
     spark: SparkSession,
     output_dir: str,
@@ -31,32 +43,17 @@ def start_order_stream(
     seed: int = 42,
     rows_per_batch: int = 1000,
     interval: str = "1 second",
-    total: int | None = None,
 ) -> StreamingQuery:
-    """Start appending generated orders to ``output_dir``; stops adding after ``total`` if given."""
-    prepare_session(spark)
-    products = generate.generate_products(spark, n_products, seed)
-    numbers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
-    if total is not None:
-        numbers = numbers.where(F.col("value") < total)
-    orders = generate.orders_for_rows(numbers, "value", n_customers, products, n_products, seed)
-    writer = orders.writeStream.format("csv").options(**CSV_WRITE_OPTIONS).option(
-        "checkpointLocation", checkpoint_dir
-    ).option("path", output_dir).outputMode("append").trigger(processingTime=interval)
-    return writer.start()
+    """Start appending generated orders to ``output_dir`` until the query is stopped."""
+    writer = _order_writer(spark, output_dir, checkpoint_dir, n_customers, n_products, seed, rows_per_batch)
+    return writer.trigger(processingTime=interval).start()
 
 
-def _generated(offset) -> int:
-    """Orders numbered so far, from the rate source's end offset."""
-    if offset is None:
+def _stored_orders(spark: SparkSession, output_dir: str) -> int:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{output_dir}/_spark_metadata")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return 0
-    if isinstance(offset, dict):
-        return int(offset["offset"])
-    text = str(offset).strip()
-    if text.isdigit():
-        return int(text)
-    match = re.search(r"offset\W*(\d+)", text)
-    return int(match.group(1)) if match else 0
+    return spark.read.csv(output_dir, header=True).where(F.col("order_id").isNotNull()).count()
 
 
 def run_order_stream(
@@ -67,25 +64,20 @@ def run_order_stream(
     n_products: int,
     total: int,
     seed: int = 42,
-    rows_per_batch: int = 1000,
-    interval: str = "1 second",
-    poll_seconds: float = 0.5,
+    rows_per_batch: int | None = None,
+    interval_seconds: float = 1.0,
 ) -> None:
-    """Run the stream until ``total`` orders have been generated (counting earlier runs), then stop.
+    """Append orders, one micro-batch per interval, until ``total`` are stored, earlier runs included.
 
-    Progress reports the end offset of committed micro-batches only, so once
-    it reaches ``total`` every order below it is in the sink.
+    Each micro-batch asks the source for no more than is missing.  The first
+    one asks for a single order, since it may also finish a batch that an
+    earlier run had begun.  By default a run takes about eight batches.
     """
-    query = start_order_stream(
-        spark, output_dir, checkpoint_dir, n_customers, n_products, seed, rows_per_batch, interval, total
-    )
-    try:
-        while query.isActive:
-            progress = query.lastProgress
-            if progress and progress["sources"] and _generated(progress["sources"][0].get("endOffset")) >= total:
-                break
-            time.sleep(poll_seconds)
-        if query.exception() is not None:
-            raise query.exception()
-    finally:
-        query.stop()
+    rows_per_batch = rows_per_batch or max(1000, -(-total // 8))
+    rows = 1
+    while (missing := total - _stored_orders(spark, output_dir)) > 0:
+        began = time.monotonic()
+        writer = _order_writer(spark, output_dir, checkpoint_dir, n_customers, n_products, seed, min(rows, missing))
+        writer.trigger(availableNow=True).start().awaitTermination()
+        rows = rows_per_batch
+        time.sleep(max(0.0, interval_seconds - (time.monotonic() - began)))

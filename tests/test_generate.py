@@ -42,3 +42,16 @@ def test_orders(spark):
     again = generate.generate_orders(spark, 2000, 100, products.repartition(3), 30, seed=5)
     assert sorted(rows) == sorted(again.collect())
     assert o.select(F.count_distinct("customer_id")).first()[0] > 50
+
+
+def test_order_stream_continues_without_gaps(spark, scratch):
+    from shoplake.streaming.generator import run_order_stream
+
+    def stored():
+        rows = spark.read.csv(f"{scratch}/out", header=True)
+        return rows.count(), rows.select("order_id").distinct().count()
+
+    run_order_stream(spark, f"{scratch}/out", f"{scratch}/checkpoint", 50, 20, 1500, interval_seconds=0)
+    assert stored() == (1500, 1500)
+    run_order_stream(spark, f"{scratch}/out", f"{scratch}/checkpoint", 50, 20, 6000, interval_seconds=0)
+    assert stored() == (6000, 6000)
