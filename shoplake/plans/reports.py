@@ -337,7 +337,7 @@ def category_cancellation_rates(orders: DataFrame, products: DataFrame) -> DataF
 
 
 def products_never_ordered(orders: DataFrame, products: DataFrame) -> DataFrame:
-    return products.join(orders.select("product_id"), "product_id", "left_anti").select(
+    return products.join(orders.select("product_id").distinct(), "product_id", "left_anti").select(
         "product_id", "product_name", "category", "stock_quantity"
     )
 
@@ -561,7 +561,7 @@ def signup_to_first_order(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def customers_without_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     first_rows = keep_first(customers, ["customer_id"])
-    return first_rows.join(orders.select("customer_id"), "customer_id", "left_anti").select(
+    return first_rows.join(orders.select("customer_id").distinct(), "customer_id", "left_anti").select(
         "customer_id", "name", "email"
     )
 

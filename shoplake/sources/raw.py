@@ -53,6 +53,8 @@ def read_raw_csv(
 ) -> DataFrame:
     """Read header CSV export(s) at ``path`` with every column as text.
 
+    Columns are matched by their names in the header, whatever their order;
+    a missing one is empty.  All files of one export must share a header.
     Empty fields stay ``''`` (Spark would read them as null otherwise) and
     doubled quotes inside a field are kept.  ``load_seq`` is derived at the
     scan from the file name, the byte offset of the split and the row's
@@ -60,17 +62,16 @@ def read_raw_csv(
     ``multi_line`` allows line breaks inside quoted fields but stops a file
     from being split across tasks.
     """
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
     df = (
-        spark.read.schema(schema)
-        .option("header", True)
+        spark.read.option("header", True)
+        .option("enforceSchema", False)
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
     return with_read_order(
-        df.select(*[F.coalesce(F.col(f), F.lit("")).alias(f) for f in fields])
+        df.select(*[F.coalesce(F.col(f) if f in df.columns else F.lit(None), F.lit("")).alias(f) for f in fields])
     ).select(schemas.LOAD_SEQ, *fields)
 
 
@@ -80,7 +81,7 @@ def with_read_order(df: DataFrame) -> DataFrame:
     Rows of one file split are read in sequence, so their position is the
     scan's row id minus the first id of the split.  The splits themselves are
     numbered in (file, byte offset) order; that table holds one row per split,
-    not per data row, so numbering and broadcasting it stays small.
+    not per data row.
     """
     scanned = df.select(
         "*",
@@ -95,7 +96,7 @@ def with_read_order(df: DataFrame) -> DataFrame:
     )
     seq = F.col("_split") * F.lit(1 << 32) + (F.col("_row") - F.col("_first_row"))
     return (
-        scanned.join(F.broadcast(splits), ["_file", "_block"])
+        scanned.join(splits, ["_file", "_block"])
         .withColumn(schemas.LOAD_SEQ, seq)
         .drop("_file", "_block", "_row", "_first_row", "_split")
     )
