@@ -1,16 +1,13 @@
 """Reusable ``DataFrame -> DataFrame`` building blocks."""
 
-from shoplake.operators.dedup import drop_missing_required, keep_first, later_duplicates
-from shoplake.operators.keys import enforce_foreign_keys, lookup, reject_foreign_keys
+from shoplake.operators.dedup import drop_missing_required, keep_first
+from shoplake.operators.keys import enforce_foreign_keys
 from shoplake.operators.ranking import top_k, top_k_per_group
 
 __all__ = [
     "drop_missing_required",
     "enforce_foreign_keys",
     "keep_first",
-    "later_duplicates",
-    "lookup",
-    "reject_foreign_keys",
     "top_k",
     "top_k_per_group",
 ]

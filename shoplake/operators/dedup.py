@@ -26,9 +26,3 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: str = LOAD_SEQ) ->
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(order_by).asc()))
     return df.withColumn("_keep_rank", rank).where(F.col("_keep_rank") == 1).drop("_keep_rank")
-
-
-def later_duplicates(df: DataFrame, keys: Sequence[str], order_by: str = LOAD_SEQ) -> DataFrame:
-    """The rows :func:`keep_first` drops: every row after the first of its key."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(order_by).asc()))
-    return df.withColumn("_keep_rank", rank).where(F.col("_keep_rank") > 1).drop("_keep_rank")

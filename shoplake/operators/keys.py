@@ -1,4 +1,4 @@
-"""Foreign-key checks and dimension lookups.
+"""Foreign-key checks.
 
 Joins are declared and left to Spark: a dimension that is small at run time
 is broadcast by adaptive execution, a large one is shuffled, and a fact key
@@ -9,8 +9,6 @@ because the dimensions grow with the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 
@@ -22,13 +20,3 @@ def enforce_foreign_keys(fact: DataFrame, dim: DataFrame, key: str, dim_key: str
     dim_key = dim_key or key
     keys = dim.select(dim[dim_key].alias(key))
     return fact.join(keys, key, "left_semi")
-
-
-def reject_foreign_keys(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Fact rows whose ``key`` is null or missing from ``dim``."""
-    return fact.join(dim.select(key), key, "left_anti")
-
-
-def lookup(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str], how: str = "left") -> DataFrame:
-    """Attach ``columns`` of a dimension with unique ``key`` to each fact row."""
-    return fact.join(dim.select(key, *columns), key, how)

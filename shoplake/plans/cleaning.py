@@ -38,6 +38,9 @@ from shoplake.functions import (
 from shoplake.operators import drop_missing_required, enforce_foreign_keys, keep_first
 from shoplake.plans import sqltext as q
 
+# Names the rules below: stored progress made under other rules is not resumed.
+RULES_VERSION = "v2"
+
 # Fixed run instant used for order times that cannot be read.
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 

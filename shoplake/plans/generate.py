@@ -207,40 +207,3 @@ GENERATED_COLUMNS = {
         "status", "shipping_city", "order_value",
     ),
 }
-
-
-def generate_dataset(
-    spark: SparkSession,
-    output_dir: str,
-    n_customers: int = 50,
-    n_products: int = 20,
-    n_orders: int = 100,
-    seed: int = 42,
-    as_of: dt.datetime = AS_OF,
-) -> DataFrame:
-    """Write consistent stand-in customers, products and orders as header CSV folders.
-
-    Earlier output in ``output_dir`` is replaced.  Returns the row count read
-    back from each written table.
-    """
-    from functools import reduce
-
-    from pyspark.sql import types as T
-
-    from shoplake.sources import write_csv
-
-    products = generate_products(spark, n_products, seed)
-    tables = {
-        "customers": generate_customers(spark, n_customers, seed, as_of),
-        "products": products,
-        "orders": generate_orders(spark, n_orders, n_customers, products, n_products, seed, as_of),
-    }
-    out = output_dir.rstrip("/")
-    for name, df in tables.items():
-        write_csv(df, f"{out}/{name}", GENERATED_COLUMNS[name])
-    counts = []
-    for name, cols in GENERATED_COLUMNS.items():
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
-        back = spark.read.schema(schema).option("header", True).csv(f"{out}/{name}")
-        counts.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
-    return reduce(DataFrame.unionAll, counts)

@@ -6,10 +6,17 @@ table of that size with seed 42 and ``as_of`` 2026-01-01 00:00:00 UTC.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.plans import generate
 from shoplake.plans.tables import ShopTables
+from shoplake.session import output_dir, prepare_session, run_dir
+from shoplake.sources import read_csv, write_csv
+from shoplake.streaming.generator import run_order_stream
 
 SEED = 42
 
@@ -35,42 +42,59 @@ def generate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return generate.generate_orders(spark, n_orders, n_customers, products, n_products, SEED)
 
 
-def generate_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shoplake.session import prepare_session, run_dir
-
+def write_dataset(
+    spark: SparkSession,
+    target_dir: str,
+    mode: str = "batch",
+    n_customers: int = 50,
+    n_products: int = 20,
+    n_orders: int = 100,
+    seed: int = 42,
+) -> dict[str, DataFrame]:
+    """Write consistent stand-in customers, products and orders as header CSV and read them back.
+
+    Mode ``batch`` replaces all three tables.  Mode ``stream`` appends orders
+    to ``order_stream``, a micro-batch at a time, until it holds ``n_orders``;
+    running it again with a larger number continues where it stopped.
+    """
+    if mode not in ("batch", "stream"):
+        raise ValueError(f"mode must be 'batch' or 'stream', not {mode!r}")
     prepare_session(spark)
-    n_customers, n_products, n_orders = _sizes(spark, source_dir)
-    return generate.generate_dataset(
-        spark, run_dir(spark, "generate_dataset"), n_customers, n_products, n_orders, SEED
+    out = target_dir.rstrip("/")
+    products = generate.generate_products(spark, n_products, seed)
+    tables = {"customers": generate.generate_customers(spark, n_customers, seed), "products": products}
+    orders = generate.generate_orders(spark, n_orders, n_customers, products, n_products, seed)
+    if mode == "batch":
+        tables["orders"] = orders
+    for name, df in tables.items():
+        write_csv(df, f"{out}/{name}", generate.GENERATED_COLUMNS[name])
+    stored = {name: read_csv(spark, f"{out}/{name}", _schema(df, name)) for name, df in tables.items()}
+    if mode == "stream":
+        sink = f"{out}/order_stream"
+        run_order_stream(spark, sink, f"{out}/order_stream_progress", n_customers, n_products, n_orders, seed)
+        stored["orders"] = read_csv(spark, sink, _schema(orders, "orders"))
+    return stored
+
+
+def _schema(df: DataFrame, name: str) -> T.StructType:
+    return df.select(*generate.GENERATED_COLUMNS[name]).schema
+
+
+def generate_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all three stand-in tables and return their stored row counts."""
+    stored = write_dataset(
+        spark, output_dir(spark, "generated", source_dir), "batch", *_sizes(spark, source_dir), seed=SEED
     )
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in stored.items()
+    ]
+    return reduce(DataFrame.unionAll, counts)
 
 
 def generate_order_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream as many generated orders as the order feed holds, then read the CSV folder back."""
-    from pyspark.sql import functions as F
-
-    from shoplake.session import prepare_session, run_dir
-    from shoplake.sources import read_csv
-    from shoplake.streaming.generator import run_order_stream
-    from pyspark.sql import types as T
-
-    prepare_session(spark)
-    t = ShopTables(spark, source_dir)
     n_customers, n_products, _ = _sizes(spark, source_dir)
-    total = t.order_feed.count()
-    work = run_dir(spark, "generate_order_stream")
-    run_order_stream(spark, f"{work}/out", f"{work}/checkpoint", n_customers, n_products, total, SEED)
-    schema = T.StructType(
-        [
-            T.StructField("order_id", T.StringType()),
-            T.StructField("customer_id", T.LongType()),
-            T.StructField("product_id", T.LongType()),
-            T.StructField("quantity", T.LongType()),
-            T.StructField("order_timestamp", T.StringType()),
-            T.StructField("payment_method", T.StringType()),
-            T.StructField("status", T.StringType()),
-            T.StructField("shipping_city", T.StringType()),
-            T.StructField("order_value", T.DecimalType(18, 2)),
-        ]
-    )
-    return read_csv(spark, f"{work}/out", schema).where(F.col("order_id").isNotNull())
+    total = ShopTables(spark, source_dir).order_feed.count()
+    out = run_dir(spark, "generate_order_stream")
+    return write_dataset(spark, out, "stream", n_customers, n_products, total, SEED)["orders"]

@@ -92,7 +92,8 @@ def incremental_clean_orders(
             new = new.where(F.col(schemas.LOAD_SEQ) <= upto)
         top = new.agg(F.max(schemas.LOAD_SEQ)).first()[0]
         if top is None:
-            return read_stored_orders(spark, data_dir)
+            stored = read_stored_orders(spark, data_dir)
+            return spark.createDataFrame([], schemas.ORDERS) if stored is None else stored
         high = int(top)
         log.append("pending", low, high)
     rows = raw_orders.where((F.col(schemas.LOAD_SEQ) > low) & (F.col(schemas.LOAD_SEQ) <= high))
@@ -134,6 +135,12 @@ def latest_feed_records(feed: DataFrame, customers: DataFrame, products: DataFra
     return keep_first(newest, ["order_id"], "_neg").drop("_neg")
 
 
+def _month_versions(orders: DataFrame, name: str) -> DataFrame:
+    """Row count and content hash of each month, in column ``name``."""
+    content = F.sum(F.xxhash64(*UPSERT_COLUMNS).cast("decimal(38,0)"))
+    return orders.groupBy("month").agg(F.struct(F.count(F.lit(1)), content).alias(name))
+
+
 def upsert_orders_from_feed(
     spark: SparkSession,
     target: DataFrame,
@@ -144,35 +151,34 @@ def upsert_orders_from_feed(
 ) -> DataFrame:
     """Merge the feed into the clean order table stored at ``table_dir``, partitioned by month.
 
-    On the first run the table is created from ``target`` (the clean export,
-    tagged ``export``).  Feed records (latest per order id, tagged ``feed``)
-    replace stored rows with the same id or are added.  Only the month
-    partitions that gain, lose or change a row are rewritten, and a rerun with
-    the same feed changes nothing.  Returns the stored table.
+    The table holds the latest feed record of each order id (tagged ``feed``)
+    and the rows of ``target``, the clean export, with any other id (tagged
+    ``export``).  Every run takes in new and changed rows of both.  Only the
+    months whose content differs from the stored one are rewritten, so a rerun
+    over the same input writes nothing.  Returns the stored table.
     """
     path = table_dir.rstrip("/")
+    latest = latest_feed_records(feed, customers, products).withColumn("source", F.lit("feed"))
+    untouched = target.join(latest.select("order_id"), "order_id", "left_anti").withColumn("source", F.lit("export"))
+    merged = latest.select(*UPSERT_COLUMNS).unionByName(untouched.select(*UPSERT_COLUMNS)).checkpoint()
     stored = read_stored_orders(spark, path)
     if stored is None:
-        target.withColumn("source", F.lit("export")).select(*UPSERT_COLUMNS).write.partitionBy("month").parquet(path)
-        stored = spark.read.parquet(path)
-    stored = stored.select(*UPSERT_COLUMNS)
-    incoming = latest_feed_records(feed, customers, products).withColumn("source", F.lit("feed")).select(
-        *UPSERT_COLUMNS
-    )
-    same = [stored[c].eqNullSafe(incoming[c]) for c in UPSERT_COLUMNS]
-    unchanged = stored.join(incoming, [stored.order_id == incoming.order_id] + same, "left_semi")
-    changed = incoming.join(unchanged.select("order_id"), "order_id", "left_anti")
-    replaced = stored.join(changed.select("order_id"), "order_id", "left_semi")
-    months = changed.select("month").union(replaced.select("month")).distinct()
-    kept = stored.join(months, "month", "left_semi").join(changed.select("order_id"), "order_id", "left_anti")
-    rewrite = kept.unionByName(changed).select(*UPSERT_COLUMNS).checkpoint()
-    if not rewrite.isEmpty():
+        merged.write.partitionBy("month").parquet(path)
+        return spark.read.parquet(path).select(*UPSERT_COLUMNS)
+    versions = _month_versions(merged, "new").join(_month_versions(stored, "old"), "month", "full")
+    changed = versions.where(~F.col("new").eqNullSafe(F.col("old"))).collect()
+    filled = [r.month for r in changed if r.new is not None]
+    if filled:
         (
-            rewrite.write.mode("overwrite")
+            merged.where(F.col("month").isin(filled))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month")
             .parquet(path)
         )
+    # A dynamic overwrite leaves months without new rows as they are.
+    for month in (r.month for r in changed if r.new is None):
+        merged.drop("month").limit(0).write.mode("overwrite").parquet(f"{path}/month={month}")
     return spark.read.parquet(path).select(*UPSERT_COLUMNS)
 
 

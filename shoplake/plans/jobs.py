@@ -9,10 +9,13 @@ returns the report of the same name from :mod:`shoplake.plans.reports`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplake.plans import analytics, identity, incremental, pipeline, quality, reports
+from shoplake.plans import analytics, cleaning, identity, incremental, pipeline, quality, reports
 from shoplake.schemas import ORDER_COLUMNS
 from shoplake.plans.tables import ShopTables
+from shoplake.session import output_dir
+from shoplake.sources import table_path
 
 
 def preview_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -228,15 +231,18 @@ def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ShopTables(spark, source_dir)
-    return quality.quarantine_orders(t.raw_orders, t.customers, t.products)
+    rejected = quality.quarantine_orders(t.raw_orders, t.customers, t.products)
+    return pipeline.store_quarantine(spark, source_dir, "orders", rejected)
 
 
 def quarantine_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.quarantine_customers(ShopTables(spark, source_dir).raw_customers)
+    rejected = quality.quarantine_customers(ShopTables(spark, source_dir).raw_customers)
+    return pipeline.store_quarantine(spark, source_dir, "customers", rejected)
 
 
 def quarantine_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.quarantine_products(ShopTables(spark, source_dir).raw_products)
+    rejected = quality.quarantine_products(ShopTables(spark, source_dir).raw_products)
+    return pipeline.store_quarantine(spark, source_dir, "products", rejected)
 
 
 def reconcile_order_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -288,6 +294,10 @@ def clean_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.clean_star_schema(spark, source_dir)
 
 
+def append_orders_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.append_orders_csv(spark, source_dir)
+
+
 def publish_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.publish_star_schema(spark, source_dir)
 
@@ -296,27 +306,36 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.dashboard_refresh(spark, source_dir)
 
 
-def _state_dir(spark: SparkSession, job: str, source_dir: str) -> str:
-    """A stable folder for a job's stored tables, one per source folder, so reruns resume."""
-    import hashlib
-
-    from shoplake.session import shared_dir
-
-    tag = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/shoplake-state/{job}/{tag}"
+def _source_version(spark: SparkSession, source_dir: str) -> str:
+    """A number that changes when any file of the raw exports does; no column is read."""
+    files = [
+        spark.read.parquet(table_path(source_dir, name)).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+        )
+        for name in ("raw_customers", "raw_products", "raw_orders")
+    ]
+    every_file = files[0].unionAll(files[1]).unionAll(files[2]).distinct()
+    return str(every_file.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
 
 
 def incremental_clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the order export in two loads, the earlier half of its rows first.
+
+    Progress belongs to one version of the exports and of the cleaning rules,
+    so a repeated run resumes it and changed exports are cleaned anew.
+    """
     t = ShopTables(spark, source_dir)
-    table = incremental.incremental_clean_orders(
-        spark, t.raw_orders, t.customers, t.products, _state_dir(spark, "incremental_clean_orders", source_dir)
-    )
+    version = f"{cleaning.RULES_VERSION}/{_source_version(spark, source_dir)}"
+    table_dir = f"{output_dir(spark, 'incremental_orders', source_dir)}/{version}"
+    half = t.raw_orders.agg((F.max("load_seq") / 2).cast("bigint")).first()[0]
+    for upto in (half, None):
+        table = incremental.incremental_clean_orders(
+            spark, t.raw_orders, t.customers, t.products, table_dir, upto, t.as_of
+        )
     return table.select(*ORDER_COLUMNS)
 
 
 def upsert_orders_from_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ShopTables(spark, source_dir)
-    return incremental.upsert_orders_from_feed(
-        spark, t.orders, t.order_feed, t.customers, t.products,
-        _state_dir(spark, "upsert_orders_from_feed", source_dir),
-    )
+    table_dir = output_dir(spark, "merged_orders", source_dir)
+    return incremental.upsert_orders_from_feed(spark, t.orders, t.order_feed, t.customers, t.products, table_dir)

@@ -7,21 +7,16 @@ on a rerun.
 
 from __future__ import annotations
 
-import datetime as dt
-import logging
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake import schemas
+from shoplake import schemas, session
 from shoplake.plans import reports
-from shoplake.plans.cleaning import AS_OF
-from shoplake.plans.tables import ShopTables
-from shoplake.sources import read_csv, write_csv
-
-log = logging.getLogger(__name__)
+from shoplake.plans.cleaning import clean_orders
+from shoplake.plans.tables import CsvShopTables, ShopTables
+from shoplake.sources import append_csv, read_csv, write_csv
 
 CLEAN_OUTPUTS = {
     "customers": schemas.CUSTOMERS,
@@ -30,50 +25,75 @@ CLEAN_OUTPUTS = {
 }
 
 
-@dataclass
-class CleaningRun:
-    """Result of :func:`run_cleaning`: where the tables went and what they hold."""
-
-    output_dir: str
-    counts: DataFrame
-    top_products: DataFrame
-
-
-def run_cleaning(spark: SparkSession, source_dir: str, output_dir: str, as_of: dt.datetime = AS_OF) -> CleaningRun:
-    """Clean the three raw exports of ``source_dir`` and write them as CSV under ``output_dir``.
+def run_cleaning(tables: ShopTables, output_dir: str) -> dict[str, DataFrame]:
+    """Clean the three raw exports, write them as CSV under ``output_dir`` and read them back.
 
     Dimensions are cleaned and written first; the orders are then cleaned
     against the *written* dimensions, so every stored order key refers to a
     stored customer and product.  Each output is a header CSV folder in the
-    fixed column order of its schema, replaced on a rerun.
+    fixed column order of its schema, replaced on a rerun.  Two summaries lie
+    beside them: ``table_row_counts`` and ``top_products``, the five products
+    with the highest revenue.
     """
-    tables = ShopTables(spark, source_dir, as_of)
-    paths = {name: f"{output_dir.rstrip('/')}/{name}" for name in CLEAN_OUTPUTS}
-    write_csv(tables.customers, paths["customers"], schemas.CUSTOMER_COLUMNS)
-    write_csv(tables.products, paths["products"], schemas.PRODUCT_COLUMNS)
-    customers = read_csv(spark, paths["customers"], schemas.CUSTOMERS)
-    products = read_csv(spark, paths["products"], schemas.PRODUCTS)
-    from shoplake.plans.cleaning import clean_orders
+    spark, out = tables.spark, output_dir.rstrip("/")
 
-    write_csv(clean_orders(tables.raw_orders, customers, products, as_of), paths["orders"], schemas.ORDER_COLUMNS)
-    stored = {name: read_csv(spark, path, CLEAN_OUTPUTS[name]) for name, path in paths.items()}
-    counts = reports.table_row_counts(stored["customers"], stored["products"], stored["orders"])
-    top = reports.top_products_named(stored["orders"], stored["products"])
-    return CleaningRun(output_dir, counts, top)
+    def store(name: str, df: DataFrame) -> DataFrame:
+        schema = CLEAN_OUTPUTS.get(name, df.schema)
+        write_csv(df, f"{out}/{name}", schema.names)
+        return read_csv(spark, f"{out}/{name}", schema)
+
+    customers = store("customers", tables.customers)
+    products = store("products", tables.products)
+    orders = store("orders", clean_orders(tables.raw_orders, customers, products, tables.as_of))
+    return {
+        "customers": customers,
+        "products": products,
+        "orders": orders,
+        "table_row_counts": store("table_row_counts", reports.table_row_counts(customers, products, orders)),
+        "top_products": store("top_products", reports.top_products_named(orders, products)),
+    }
 
 
 def clean_star_schema(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the cleaning job and return the sizes of the written tables.
+    """Clean the Parquet exports of ``source_dir`` and return the sizes of the written tables."""
+    out = output_dir or session.output_dir(spark, "clean", source_dir)
+    return run_cleaning(ShopTables(spark, source_dir), out)["table_row_counts"]
+
+
+def clean_csv_exports(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the CSV exports of ``source_dir`` and return the written orders.
 
-    The five best-selling products by revenue are logged as part of the
-    run's summary.
+    CSV exports have no read-order column of their own, so none is returned.
     """
-    from shoplake.session import run_dir
+    out = output_dir or session.output_dir(spark, "clean", source_dir)
+    return run_cleaning(CsvShopTables(spark, source_dir), out)["orders"].drop(schemas.LOAD_SEQ)
 
-    run = run_cleaning(spark, source_dir, output_dir or run_dir(spark, "clean_star_schema"))
-    for row in run.top_products.collect():
-        log.info("top product %s %s %s", row.product_id, row.product_name, row.order_value)
-    return run.counts
+
+def store_quarantine(spark: SparkSession, source_dir: str, name: str, rejected: DataFrame) -> DataFrame:
+    """Store rejected rows beside the clean tables of ``source_dir``, replacing earlier ones."""
+    path = f"{session.output_dir(spark, 'clean', source_dir)}/quarantine_{name}"
+    rejected.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def append_orders_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None, appends: int = 4) -> DataFrame:
+    """Keep exported orders and later arrivals, as received, in one CSV table and return it.
+
+    The table starts with the order export.  The feed's records are then
+    added in ``appends`` steps by arrival, each as new files, so stored rows
+    are never written again.
+    """
+    out = output_dir or session.output_dir(spark, "orders_csv", source_dir)
+    tables = ShopTables(spark, source_dir)
+    text = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in schemas.RAW_ORDER_FIELDS]
+    write_csv(tables.raw_orders.select(*text), out)
+    first, last = tables.order_feed.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if first is not None:
+        width = (last - first) // appends + 1
+        for start in range(first, last + 1, width):
+            arrived = tables.order_feed.where(F.col("batch_id").between(start, start + width - 1))
+            append_csv(arrived.select(*text), out)
+    return read_csv(spark, out, tables.raw_orders.select(*text).schema)
 
 
 def _counts_of(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -95,10 +115,8 @@ def publish_star_schema(
     not seen it yet.  Returns the row count read back from each published
     table.
     """
-    from shoplake.session import shared_dir
-
     tables = ShopTables(spark, source_dir)
-    where = location or f"{shared_dir(spark)}/shoplake-warehouse/{database}.db"
+    where = location or f"{session.shared_dir(spark)}/shoplake-warehouse/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{where}'")
     outputs = {"customers": tables.customers, "products": tables.products, "orders": tables.orders}
     for name, df in outputs.items():
@@ -143,9 +161,7 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, output_dir: str | No
     computed from that stored copy, so the fact table is cleaned once per
     refresh rather than once per report.  Each report replaces its table.
     """
-    from shoplake.session import run_dir
-
-    out = (output_dir or run_dir(spark, "dashboard_refresh")).rstrip("/")
+    out = (output_dir or session.output_dir(spark, "dashboard", source_dir)).rstrip("/")
     fresh = ShopTables(spark, source_dir)
     fresh.orders.write.mode("overwrite").parquet(f"{out}/_clean_orders")
     fresh.customers.write.mode("overwrite").parquet(f"{out}/_clean_customers")

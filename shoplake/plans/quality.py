@@ -26,7 +26,7 @@ from shoplake.functions import (
     round_money,
     strip_text,
 )
-from shoplake.operators import keep_first, later_duplicates
+from shoplake.operators import keep_first
 from shoplake.plans import cleaning
 from shoplake.plans import sqltext as q
 from shoplake.plans.cleaning import AS_OF, CLEAN_TABLES_SQL, as_of_literal
@@ -38,62 +38,49 @@ def _flag_known(df: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame
     return df.join(keys, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def quarantine_orders(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Raw order rows that clean_orders drops, with their raw text and the reason."""
-    raw_cols = [schemas.LOAD_SEQ, *schemas.RAW_ORDER_FIELDS]
-    keyed = raw.select(
-        *raw_cols,
-        coerce_int("customer_id").alias("_cid"),
-        coerce_int("product_id").alias("_pid"),
-        blank_if_null("order_id").alias("_oid"),
-    )
+def _rejected(checked: DataFrame, raw_cols: list[str], keys: list[str], repeated: str) -> DataFrame:
+    """Rows with a ``reason``, and with reason ``repeated`` those after the first valid row of their key.
+
+    The kept rows are found as the cleaners find them and taken away by
+    ``load_seq``, which is unique, so a key that many rows share is never
+    gathered in one task.
+    """
+    kept = keep_first(checked.where(F.col("reason").isNull()), keys).select(schemas.LOAD_SEQ)
+    rest = checked.join(kept, schemas.LOAD_SEQ, "left_anti")
+    return rest.select(*raw_cols, F.coalesce("reason", F.lit(repeated)).alias("reason"))
+
+
+def _check_order_keys(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Raw order rows with the ``reason`` why their customer or product is invalid, else null."""
+    keyed = raw.withColumns({"_cid": coerce_int("customer_id"), "_pid": coerce_int("product_id")})
     keyed = _flag_known(keyed, customers.select(F.col("customer_id").alias("_cid")), "_cid", "_c_ok")
     keyed = _flag_known(keyed, products.select(F.col("product_id").alias("_pid")), "_pid", "_p_ok")
-    bad_customer = keyed.where(~F.col("_c_ok")).withColumn("reason", F.lit("invalid_customer"))
-    bad_product = keyed.where(F.col("_c_ok") & ~F.col("_p_ok")).withColumn("reason", F.lit("invalid_product"))
-    repeated = later_duplicates(keyed.where(F.col("_c_ok") & F.col("_p_ok")), ["_oid"]).withColumn(
-        "reason", F.lit("duplicate_order_id")
-    )
-    return reduce(
-        DataFrame.unionByName,
-        [d.select(*raw_cols, "reason") for d in (bad_customer, bad_product, repeated)],
+    return keyed.withColumn(
+        "reason", F.when(~F.col("_c_ok"), "invalid_customer").when(~F.col("_p_ok"), "invalid_product")
     )
 
 
+def quarantine_orders(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Raw order rows that clean_orders drops, with their raw text and the reason."""
+    checked = _check_order_keys(raw, customers, products).withColumn("_oid", blank_if_null("order_id"))
+    return _rejected(checked, [schemas.LOAD_SEQ, *schemas.RAW_ORDER_FIELDS], ["_oid"], "duplicate_order_id")
+
+
+def _missing(key: str, name: str) -> Column:
+    no_id = F.when(coerce_int(key).isNull(), "missing_id")
+    return no_id.when(strip_text(blank_if_null(name)).isNull(), "missing_name")
+
+
 def quarantine_customers(raw: DataFrame) -> DataFrame:
     """Raw customer rows that clean_customers drops, with their raw text and the reason."""
-    raw_cols = [schemas.LOAD_SEQ, *schemas.RAW_CUSTOMER_FIELDS]
-    keyed = raw.select(
-        *raw_cols,
-        coerce_int("customer_id").alias("_id"),
-        strip_text(blank_if_null("name")).alias("_name"),
-        normalize_email("email").alias("_email"),
-    )
-    reason = (
-        F.when(F.col("_id").isNull(), "missing_id")
-        .when(F.col("_name").isNull(), "missing_name")
-    )
-    missing = keyed.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    repeated = later_duplicates(
-        keyed.where(F.col("_id").isNotNull() & F.col("_name").isNotNull()), ["_email"]
-    ).withColumn("reason", F.lit("duplicate_email"))
-    return missing.select(*raw_cols, "reason").unionByName(repeated.select(*raw_cols, "reason"))
+    checked = raw.withColumns({"reason": _missing("customer_id", "name"), "_email": normalize_email("email")})
+    return _rejected(checked, [schemas.LOAD_SEQ, *schemas.RAW_CUSTOMER_FIELDS], ["_email"], "duplicate_email")
 
 
 def quarantine_products(raw: DataFrame) -> DataFrame:
     """Raw product rows that clean_products drops, with their raw text and the reason."""
-    raw_cols = [schemas.LOAD_SEQ, *schemas.RAW_PRODUCT_FIELDS]
-    keyed = raw.select(
-        *raw_cols,
-        coerce_int("product_id").alias("_id"),
-        strip_text(blank_if_null("product_name")).alias("_name"),
-    )
-    reason = F.when(F.col("_id").isNull(), "missing_id").when(F.col("_name").isNull(), "missing_name")
-    missing = keyed.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    repeated = later_duplicates(
-        keyed.where(F.col("_id").isNotNull() & F.col("_name").isNotNull()), ["_id"]
-    ).withColumn("reason", F.lit("duplicate_id"))
-    return missing.select(*raw_cols, "reason").unionByName(repeated.select(*raw_cols, "reason"))
+    checked = raw.withColumns({"reason": _missing("product_id", "product_name"), "_id": coerce_int("product_id")})
+    return _rejected(checked, [schemas.LOAD_SEQ, *schemas.RAW_PRODUCT_FIELDS], ["_id"], "duplicate_id")
 
 
 def _clean_orders_with(
@@ -120,43 +107,70 @@ def reconcile_order_values(
     )
 
 
-def _count_row(df: DataFrame, table: str, rule: str, condition: Column | None = None) -> DataFrame:
-    counted = F.count(F.lit(1)) if condition is None else F.count(F.when(condition, 1))
-    return df.agg(counted.alias("row_count")).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("row_count").cast("bigint")
-    )
+def _tally(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
+    """One row per rule with the sum of its expression over ``df``, all from one pass."""
+    sums = df.agg(*[F.coalesce(F.sum(n.cast("bigint")), F.lit(0)).alias(rule) for rule, n in rules.items()])
+    rows = F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("n")) for rule in rules])
+    return sums.select(F.lit(table).alias("table_name"), F.inline(rows))
 
 
 def cleaning_quality_report(
     raw_customers: DataFrame, raw_products: DataFrame, raw_orders: DataFrame, as_of: dt.datetime = AS_OF
 ) -> DataFrame:
-    """Per table and rule, the number of rows the cleaning removed or repaired (11 rows)."""
+    """Per table and rule, the number of rows the cleaning removed or repaired (11 rows).
+
+    Repeated rows are the valid rows less the kept ones, so they are counted
+    without being looked up.
+    """
     customers = cleaning.clean_customers(raw_customers)
     products = cleaning.clean_products(raw_products)
-    parsed_c = cleaning.parse_customers(raw_customers)
-    parsed_p = cleaning.parse_products(raw_products)
-    q_orders = quarantine_orders(raw_orders, customers, products)
     flags = {
         "_qty_defaulted": parse_decimal("quantity").try_cast("bigint").isNull(),
         "_time_filled": parse_timestamp("order_timestamp").isNull(),
     }
     kept = _clean_orders_with(raw_orders, customers, products, flags, as_of)
-    with_id_c = parsed_c.where(F.col("customer_id").isNotNull() & F.col("name").isNotNull())
-    with_id_p = parsed_p.where(F.col("product_id").isNotNull() & F.col("product_name").isNotNull())
-    rows = [
-        _count_row(parsed_c, "customers", "missing_id", F.col("customer_id").isNull()),
-        _count_row(later_duplicates(with_id_c, ["email"]), "customers", "duplicate_email"),
-        _count_row(parsed_p, "products", "missing_id", F.col("product_id").isNull()),
-        _count_row(later_duplicates(with_id_p, ["product_id"]), "products", "duplicate_id"),
-        _count_row(products, "products", "price_unreadable", F.col("price").isNull()),
-        _count_row(q_orders, "orders", "invalid_customer", F.col("reason") == "invalid_customer"),
-        _count_row(q_orders, "orders", "invalid_product", F.col("reason") == "invalid_product"),
-        _count_row(q_orders, "orders", "duplicate_order_id", F.col("reason") == "duplicate_order_id"),
-        _count_row(kept, "orders", "quantity_defaulted", F.col("_qty_defaulted")),
-        _count_row(kept, "orders", "time_filled", F.col("_time_filled")),
-        _count_row(kept, "orders", "unpriced", F.col("order_value").isNull()),
+    reason = F.col("reason")
+    valid, kept_row = F.lit(1), F.lit(-1)
+    tallies = [
+        _tally(
+            cleaning.parse_customers(raw_customers),
+            "customers",
+            {
+                "missing_id": F.col("customer_id").isNull(),
+                "duplicate_email": F.col("customer_id").isNotNull() & F.col("name").isNotNull(),
+            },
+        ),
+        _tally(customers, "customers", {"duplicate_email": kept_row}),
+        _tally(
+            cleaning.parse_products(raw_products),
+            "products",
+            {
+                "missing_id": F.col("product_id").isNull(),
+                "duplicate_id": F.col("product_id").isNotNull() & F.col("product_name").isNotNull(),
+            },
+        ),
+        _tally(products, "products", {"duplicate_id": kept_row, "price_unreadable": F.col("price").isNull()}),
+        _tally(
+            _check_order_keys(raw_orders, customers, products),
+            "orders",
+            {
+                "invalid_customer": reason.eqNullSafe("invalid_customer"),
+                "invalid_product": reason.eqNullSafe("invalid_product"),
+                "duplicate_order_id": F.when(reason.isNull(), valid),
+            },
+        ),
+        _tally(
+            kept,
+            "orders",
+            {
+                "duplicate_order_id": kept_row,
+                "quantity_defaulted": F.col("_qty_defaulted"),
+                "time_filled": F.col("_time_filled"),
+                "unpriced": F.col("order_value").isNull(),
+            },
+        ),
     ]
-    return reduce(DataFrame.unionAll, rows)
+    return reduce(DataFrame.unionAll, tallies).groupBy("table_name", "rule").agg(F.sum("n").alias("row_count"))
 
 
 # -- reference SQL (DuckDB) -------------------------------------------------

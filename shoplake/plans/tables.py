@@ -7,9 +7,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake import schemas
 from shoplake.plans import cleaning
 from shoplake.session import prepare_session
-from shoplake.sources import read_raw_table
+from shoplake.sources import read_raw_csv, read_raw_table
 
 
 class ShopTables:
@@ -51,3 +52,19 @@ class ShopTables:
     @cached_property
     def orders(self) -> DataFrame:
         return cleaning.clean_orders(self.raw_orders, self.customers, self.products, self.as_of)
+
+
+class CsvShopTables(ShopTables):
+    """The same tables over exports that are folders of header CSV files."""
+
+    @cached_property
+    def raw_customers(self) -> DataFrame:
+        return read_raw_csv(self.spark, f"{self.source_dir}/raw_customers", schemas.RAW_CUSTOMER_FIELDS)
+
+    @cached_property
+    def raw_products(self) -> DataFrame:
+        return read_raw_csv(self.spark, f"{self.source_dir}/raw_products", schemas.RAW_PRODUCT_FIELDS)
+
+    @cached_property
+    def raw_orders(self) -> DataFrame:
+        return read_raw_csv(self.spark, f"{self.source_dir}/raw_orders", schemas.RAW_ORDER_FIELDS)

@@ -8,6 +8,7 @@ on adaptive execution so that skewed join keys are split at run time.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -60,3 +61,9 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under :func:`shared_dir`."""
     return f"{shared_dir(spark)}/shoplake-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def output_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """The lasting folder of ``job`` for ``source_dir``: a rerun finds and replaces its tables."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/shoplake/{job}/{tag}"

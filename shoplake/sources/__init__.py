@@ -1,7 +1,7 @@
 """Readers for the raw exports and writers for clean tables and reports."""
 
 from shoplake.sources.raw import RAW_TABLES, as_text, read_raw_csv, read_raw_table, table_path
-from shoplake.sources.sinks import append_csv, read_csv, write_csv, write_parquet
+from shoplake.sources.sinks import append_csv, read_csv, write_csv
 
 __all__ = [
     "RAW_TABLES",
@@ -12,5 +12,4 @@ __all__ = [
     "read_raw_table",
     "table_path",
     "write_csv",
-    "write_parquet",
 ]

@@ -45,58 +45,38 @@ def read_raw_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame
     return as_text(spark.read.parquet(table_path(source_dir, name)), schema)
 
 
-def read_raw_csv(
-    spark: SparkSession,
-    path: str,
-    fields: tuple[str, ...],
-    multi_line: bool = False,
-) -> DataFrame:
-    """Read header CSV export(s) at ``path`` with every column as text.
-
-    Columns are matched by their names in the header, whatever their order;
-    a missing one is empty.  All files of one export must share a header.
-    Empty fields stay ``''`` (Spark would read them as null otherwise) and
-    doubled quotes inside a field are kept.  ``load_seq`` is derived at the
-    scan from the file name, the byte offset of the split and the row's
-    position, which follows the order of the export whatever the partitioning.
-    ``multi_line`` allows line breaks inside quoted fields but stops a file
-    from being split across tasks.
-    """
-    df = (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    return with_read_order(
-        df.select(*[F.coalesce(F.col(f) if f in df.columns else F.lit(None), F.lit("")).alias(f) for f in fields])
-    ).select(schemas.LOAD_SEQ, *fields)
-
-
-def with_read_order(df: DataFrame) -> DataFrame:
-    """Add ``load_seq``, the position of each row in its files, as a bigint.
-
-    Rows of one file split are read in sequence, so their position is the
-    scan's row id minus the first id of the split.  The splits themselves are
-    numbered in (file, byte offset) order; that table holds one row per split,
-    not per data row.
+def read_raw_csv(spark: SparkSession, path: str, fields: tuple[str, ...]) -> DataFrame:
+    """Read the header CSV files at ``path`` with every column as text.
+
+    The files of an export hold the same columns, each file in its own order:
+    columns are matched by the names in the file's header, which must include
+    the first of ``fields``.  Another missing column, like an empty field,
+    reads as ``''``.  ``load_seq`` follows the order of the file paths and of
+    the rows within each file.  Quoted fields may hold line breaks, so one task
+    reads a whole file: land large exports as several files.
     """
-    scanned = df.select(
-        "*",
+    cells = spark.read.options(header=False, escape='"', multiLine=True).csv(path)
+    rows = cells.select(
+        F.array(*cells.columns).alias("_cells"),
         F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
     )
-    splits = scanned.groupBy("_file", "_block").agg(F.min("_row").alias("_first_row"))
-    splits = splits.withColumn(
-        "_split",
-        F.row_number().over(Window.orderBy("_file", "_block")).cast("bigint") - 1,
+    # One header per file: the first row that names the first field.
+    headers = (
+        rows.where(F.array_contains("_cells", fields[0]))
+        .groupBy("_file")
+        .agg(F.min_by("_cells", "_row").alias("_header"), F.min("_row").alias("_header_row"))
+        .withColumn("_file_number", F.row_number().over(Window.orderBy("_file")).cast("bigint") - 1)
     )
-    seq = F.col("_split") * F.lit(1 << 32) + (F.col("_row") - F.col("_first_row"))
+    position = F.col("_row") - F.col("_header_row")
     return (
-        scanned.join(splits, ["_file", "_block"])
-        .withColumn(schemas.LOAD_SEQ, seq)
-        .drop("_file", "_block", "_row", "_first_row", "_split")
+        rows.join(headers, "_file")
+        .where(position > 0)
+        .select(
+            (F.col("_file_number") * F.lit(1 << 32) + position).alias(schemas.LOAD_SEQ),
+            *[
+                F.coalesce(F.get("_cells", F.array_position("_header", name).cast("int") - 1), F.lit("")).alias(name)
+                for name in fields
+            ],
+        )
     )

@@ -1,9 +1,10 @@
 """Writers for clean tables, reports and feeds.
 
 CSV outputs are written as a folder of part files with a header row and a
-fixed column order.  Spark's defaults keep a null field empty and write the
-empty text as ``""``, so both survive a round trip; leading and trailing
-white space is written as it is.
+fixed column order.  A null field is left empty and the empty text is written
+as ``""``, so both survive a round trip, as do white space and line breaks.
+A field may hold line breaks, so each file is read by one task; files are
+therefore cut at a fixed number of rows.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
+    "maxRecordsPerFile": "1000000",
 }
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -29,6 +31,10 @@ CSV_READ_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
     "mode": "FAILFAST",
+    "multiLine": "true",
+    "lineSep": "\n",
+    # Any text that no field holds: only then does "" read as the empty text.
+    "nullValue": "\u0000null\u0000",
 }
 
 
@@ -47,13 +53,3 @@ def append_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) -
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` back with its typed schema."""
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
-
-
-def write_parquet(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
-) -> None:
-    """Write ``df`` as Parquet, optionally partitioned, replacing earlier output."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
