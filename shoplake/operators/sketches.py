@@ -16,17 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplake.session import shared_dir
+
 
 def _misra_gries(column: str, k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
+        counters, rows = pd.Series(dtype="int64"), 0
         for batch in batches:
+            rows += len(batch)
             counts = batch[column].dropna().value_counts()
             counters = counters.add(counts, fill_value=0).astype("int64")
             if len(counters) > k:
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
         yield pd.DataFrame({"value": counters.index.astype("int64"), "count": counters.values})
+        # The row count travels with the summary, under a null value.
+        yield pd.DataFrame({"value": pd.Series([None], dtype="Int64"), "count": [rows]})
 
     return summarise
 
@@ -42,11 +47,7 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, max_error: float
     k = int(1 / max_error)
     schema = T.StructType([T.StructField("value", T.LongType()), T.StructField("count", T.LongType())])
     summaries = df.select(column).mapInPandas(_misra_gries(column, k), schema)
-    merged = summaries.groupBy("value").agg(F.sum("count").alias("est_count"))
-    rows = df.agg(F.count(F.lit(1)).alias("_rows")).withColumn("_join", F.lit(0))
-    return (
-        merged.withColumn("_join", F.lit(0))
-        .join(F.broadcast(rows), "_join")
-        .where(F.col("est_count") >= F.lit(min_share) * F.col("_rows"))
-        .select("value", F.col("est_count").cast("bigint").alias("est_count"))
-    )
+    shared_dir(df.sparkSession)
+    merged = summaries.groupBy("value").agg(F.sum("count").cast("bigint").alias("est_count")).checkpoint()
+    rows = merged.where(F.col("value").isNull()).select("est_count").first()
+    return merged.where(F.col("value").isNotNull() & (F.col("est_count") >= min_share * (rows[0] if rows else 0)))

@@ -207,6 +207,12 @@ def signup_to_first_order(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.signup_to_first_order(t.orders, t.customers)
 
 
+def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ShopTables(spark, source_dir)
+    orders = quality.orders_with_read_time(t.raw_orders, t.customers, t.products, t.as_of)
+    return reports.repeat_purchase_interval(orders)
+
+
 def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ShopTables(spark, source_dir)
     return reports.customers_without_orders(t.orders, t.customers)

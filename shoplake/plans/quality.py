@@ -92,6 +92,15 @@ def _clean_orders_with(
     return keep_first(priced, ["order_id"]).select(*schemas.ORDER_COLUMNS, *extra)
 
 
+def orders_with_read_time(
+    raw: DataFrame, customers: DataFrame, products: DataFrame, as_of: dt.datetime = AS_OF
+) -> DataFrame:
+    """Clean orders without those whose order time could not be read and was filled in."""
+    flag = {"_time_filled": parse_timestamp("order_timestamp").isNull()}
+    kept = _clean_orders_with(raw, customers, products, flag, as_of)
+    return kept.where(~F.col("_time_filled")).drop("_time_filled")
+
+
 def reconcile_order_values(
     raw: DataFrame, customers: DataFrame, products: DataFrame, as_of: dt.datetime = AS_OF
 ) -> DataFrame:
@@ -260,3 +269,15 @@ counts as (
   union all select 'orders', 'unpriced', (select count(*) from clean_orders where order_value is null))
 select table_name, rule, cast(row_count as bigint) as row_count from counts"""
 )
+
+REPEAT_PURCHASE_INTERVAL_SQL = (
+    CLEAN_TABLES_SQL
+    + f""", read_times as (
+  select load_seq from raw_orders where {q.timestamp('order_timestamp')} is not null),
+gaps as (
+  select customer_id, date_diff('day', lag(cast(order_timestamp as date))
+    over (partition by customer_id order by order_timestamp), cast(order_timestamp as date)) as days
+  from clean_orders join read_times using (load_seq))
+select customer_id, count(days) as intervals, median(days) as median_days
+from gaps group by customer_id having count(days) > 0"""
+)

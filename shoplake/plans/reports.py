@@ -559,6 +559,26 @@ def signup_to_first_order(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
+    """Per customer with two orders or more, the median days between consecutive orders.
+
+    Orders of one day are counted first, so a customer's history is never
+    longer than its days, however many orders the customer places.
+    """
+    days = orders.groupBy("customer_id", F.to_date("order_timestamp").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    earlier = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    same_day = F.struct(F.lit(0).alias("days"), (F.col("n") - 1).alias("times"))
+    next_day = F.struct(F.col("gap").alias("days"), F.col("gap").isNotNull().cast("bigint").alias("times"))
+    gaps = days.withColumn("gap", F.datediff("day", earlier)).select(
+        "customer_id", F.inline(F.array(same_day, next_day))
+    )
+    return (
+        gaps.where(F.col("times") > 0)
+        .groupBy("customer_id")
+        .agg(F.sum("times").alias("intervals"), F.percentile("days", F.lit(0.5), F.col("times")).alias("median_days"))
+    )
+
+
 def customers_without_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     first_rows = keep_first(customers, ["customer_id"])
     return first_rows.join(orders.select("customer_id").distinct(), "customer_id", "left_anti").select(

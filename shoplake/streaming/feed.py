@@ -9,22 +9,19 @@ progress is checkpointed, so a stopped job restarts where it left off without
 losing or repeating records.
 
 Sinks are exactly-once in one of two ways: the file sink (which commits each
-micro-batch's files in its own log), or ``foreachBatch`` writing each
-micro-batch into a partition named by its epoch with overwrite, so a replayed
-epoch replaces its own output.
+micro-batch's files in its own log), or ``foreachBatch`` overwriting the
+partitions that the micro-batch owns (its epoch, or the days whose totals it
+changed), so a replayed epoch replaces its own output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplake import schemas
 from shoplake.functions import coerce_int
@@ -124,44 +121,29 @@ def stream_late_records(
     return _run(writer, trigger)
 
 
-# -- first record per order id ------------------------------------------------
-
-_FIRST_STATE = T.StructType([T.StructField("emitted", T.BooleanType())])
-
-
-def _first_record_schema(df: DataFrame) -> T.StructType:
-    return T.StructType([f for f in df.schema.fields])
-
+# -- sinks written per micro-batch ----------------------------------------------
 
-def _first_emitter():
-    """The per-order state function, built here so it is shipped to workers by value."""
+def _partition_writer(path: str, partition: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink that replaces the partitions a micro-batch touches, also when it is replayed."""
 
-    def emit_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        best = None
-        for batch in batches:
-            top = batch.nsmallest(1, "feed_offset")
-            if best is None or top["feed_offset"].iloc[0] < best["feed_offset"].iloc[0]:
-                best = top
-        if best is not None:
-            state.update((True,))
-            yield best
+    def write(batch: DataFrame, epoch: int) -> None:
+        (
+            batch.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition)
+            .parquet(path)
+        )
 
-    return emit_first
+    return write
 
 
-def first_record_per_order(cleaned: DataFrame) -> DataFrame:
-    """Per order id, the record with the smallest feed offset, emitted once.
+def _epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink that stores each micro-batch in its own ``epoch`` partition."""
+    write = _partition_writer(path, "epoch")
+    return lambda batch, epoch: write(batch.withColumn("epoch", F.lit(epoch).cast("bigint")), epoch)
 
-    State holds one flag per order id seen.  Within a micro-batch the smallest
-    offset wins; a later micro-batch can only bring larger offsets, since the
-    feed's offsets grow with arrival.
-    """
-    return cleaned.groupBy("order_id").applyInPandasWithState(
-        _first_emitter(), _first_record_schema(cleaned), _FIRST_STATE, "append", GroupStateTimeout.NoTimeout
-    )
 
+# -- first record per order id ------------------------------------------------
 
 def stream_dedup_orders(
     spark: SparkSession,
@@ -172,30 +154,31 @@ def stream_dedup_orders(
     checkpoint_dir: str,
     trigger: Trigger = Trigger(),
 ) -> StreamingQuery:
-    """Append the first record of each order id, dropping redeliveries and repeats."""
-    first = first_record_per_order(clean_feed(read_feed(spark, source), customers, products))
-    writer = first.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).option(
-        "path", output_dir
-    ).outputMode("append")
-    return _run(writer, trigger)
+    """Append the first record of each order id, dropping redeliveries and repeats.
 
-
-# -- running aggregates ---------------------------------------------------------
-
-def _epoch_writer(path: str, partition: str = "epoch") -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink writing each micro-batch into its own epoch partition, replaced on replay."""
+    Checkpointed state holds the record with the smallest feed offset per
+    order id, combined within each task before the shuffle.  A micro-batch
+    reports every order id it touched; offsets grow with arrival, so the ids
+    seen for the first time are those beyond the last offset stored earlier.
+    """
+    cleaned = clean_feed(read_feed(spark, source), customers, products)
+    first = cleaned.groupBy("order_id").agg(F.min_by(F.struct(*cleaned.columns), "feed_offset").alias("first"))
+    append = _epoch_writer(output_dir)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        (
-            batch.withColumn(partition, F.lit(epoch).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
-            .parquet(path)
-        )
+        last = None
+        if epoch > 0:
+            stored = batch.sparkSession.read.schema("feed_offset bigint, epoch bigint").parquet(output_dir)
+            last = stored.where(F.col("epoch") < epoch).agg(F.max("feed_offset")).first()[0]
+        append(batch if last is None else batch.where(F.col("feed_offset") > last), epoch)
+
+    writer = first.select("first.*").writeStream.outputMode("update").option(
+        "checkpointLocation", checkpoint_dir
+    ).foreachBatch(write)
+    return _run(writer, trigger)
 
-    return write
 
+# -- running aggregates ---------------------------------------------------------
 
 def stream_daily_revenue(
     spark: SparkSession,
@@ -208,16 +191,15 @@ def stream_daily_revenue(
 ) -> StreamingQuery:
     """Running records and revenue per order day, in checkpointed state.
 
-    Each micro-batch emits the days it changed with their new totals; the
-    sink stores them by epoch, and :func:`latest_per_key` reads the current
-    value of every day.
+    Each micro-batch emits the days it changed with their new totals, which
+    replace those days in the sink.
     """
     cleaned = clean_feed(read_feed(spark, source), customers, products)
     daily = cleaned.groupBy(F.to_date("order_timestamp").alias("order_date")).agg(
         F.count(F.lit(1)).alias("records"), F.sum("order_value").cast("decimal(28,2)").alias("revenue")
     )
     writer = daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
-        _epoch_writer(output_dir)
+        _partition_writer(output_dir, "order_date")
     )
     return _run(writer, trigger)
 

@@ -65,8 +65,9 @@ def stream_daily_revenue(spark: SparkSession, feed_dir: str, source_dir: str, wo
     feed.stream_daily_revenue(
         spark, FeedSource(feed_dir), t.customers, t.products, f"{work}/out", f"{work}/checkpoint"
     )
-    latest = feed.latest_per_key(spark, f"{work}/out", ["order_date"])
-    return latest.select(F.col("order_date").cast("date"), F.col("records").cast("bigint"), "revenue")
+    return spark.read.schema("records bigint, revenue decimal(28,2), order_date date").parquet(f"{work}/out").select(
+        "order_date", "records", "revenue"
+    )
 
 
 def stream_kpi_summary(spark: SparkSession, feed_dir: str, source_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -90,9 +91,9 @@ def stream_quarantine_feed(spark: SparkSession, feed_dir: str, source_dir: str,
         spark, FeedSource(feed_dir), t.customers, t.products, f"{work}/orders", f"{work}/quarantine",
         f"{work}/checkpoint",
     )
-    return spark.read.parquet(f"{work}/quarantine").select(
-        "feed_offset", "order_id", "customer_id", "product_id", "reason"
-    )
+    # A feed without rejected records leaves no file to take the schema from.
+    rejected = "feed_offset bigint, order_id string, customer_id string, product_id string, reason string"
+    return spark.read.schema(rejected).parquet(f"{work}/quarantine")
 
 
 def stream_hourly_revenue_watermarked(

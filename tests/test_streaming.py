@@ -1,11 +1,14 @@
 """Feed jobs: results equal the batch rules, and restarts neither lose nor repeat records."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from shoplake.plans import incremental
 from shoplake.plans.tables import ShopTables
+from shoplake.schemas import ORDER_FEED
 from shoplake.sources import read_raw_table
 from shoplake.streaming import feed, jobs
 
@@ -55,6 +58,35 @@ def test_stream_dedup_and_kpi_match_batch(spark, data_dir, scratch):
     assert kpi.total_revenue == expected.agg(F.sum("order_value")).first()[0]
 
 
+def test_daily_revenue_replaces_changed_days(spark, data_dir, scratch):
+    all_rows = read_raw_table(spark, data_dir, "order_feed")
+    cut = all_rows.agg(F.percentile_approx("feed_offset", 0.5)).first()[0]
+    for name, rows in (("a", F.col("feed_offset") <= cut), ("b", F.col("feed_offset") > cut)):
+        land(spark, all_rows.where(rows), scratch, name)
+        daily = jobs.stream_daily_revenue(spark, f"{scratch}/feed", data_dir, f"{scratch}/daily")
+    expected = batch_feed(spark, data_dir).groupBy(F.to_date("order_timestamp").alias("order_date")).agg(
+        F.count(F.lit(1)), F.sum("order_value").cast("decimal(28,2)")
+    )
+    assert sorted(map(tuple, daily.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_hourly_windows_drop_records_that_come_too_late(spark, scratch):
+    customers = spark.createDataFrame([(1,)], "customer_id bigint")
+    products = spark.createDataFrame([(5, Decimal("2.00"))], "product_id bigint, price decimal(18,2)")
+    # Made-up arrivals: the 10:40 order of the second file lands after its hour has closed.
+    for name, times in (("a", ["10:30", "14:10"]), ("b", ["10:40", "14:20", "20:00"])):
+        rows = [
+            (i, dt.datetime(2025, 12, 2), i, f"{name}{i}", "1", "5", "1", f"2025-12-01 {t}:00", "UPI", "Sent", "Pune", "")
+            for i, t in enumerate(times)
+        ]
+        land(spark, spark.createDataFrame(rows, ORDER_FEED), scratch, name)
+        feed.stream_hourly_revenue_watermarked(
+            spark, feed.FeedSource(f"{scratch}/feed"), customers, products, f"{scratch}/out", f"{scratch}/progress"
+        )
+    closed = spark.read.parquet(f"{scratch}/out").collect()
+    assert sorted((r.window_start.hour, r.records) for r in closed) == [(10, 1), (14, 2)]
+
+
 def test_quarantine_and_kept_cover_the_feed(spark, data_dir, scratch):
     land(spark, read_raw_table(spark, data_dir, "order_feed"), scratch, "a")
     quarantined = jobs.stream_quarantine_feed(spark, f"{scratch}/feed", data_dir, f"{scratch}/q")
