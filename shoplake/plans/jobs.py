@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.plans import analytics, cleaning, identity, incremental, pipeline, quality, reports
+from shoplake.plans import analytics, cleaning, history, identity, incremental, pipeline, quality, reports
 from shoplake.schemas import ORDER_COLUMNS
 from shoplake.plans.tables import ShopTables
 from shoplake.session import output_dir
@@ -345,3 +345,8 @@ def upsert_orders_from_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ShopTables(spark, source_dir)
     table_dir = output_dir(spark, "merged_orders", source_dir)
     return incremental.upsert_orders_from_feed(spark, t.orders, t.order_feed, t.customers, t.products, table_dir)
+
+
+def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ShopTables(spark, source_dir)
+    return history.status_history(history.order_records(t.orders, t.order_feed, t.customers, t.products))

@@ -93,7 +93,7 @@ def stream_quarantine_feed(spark: SparkSession, feed_dir: str, source_dir: str,
     )
     # A feed without rejected records leaves no file to take the schema from.
     rejected = "feed_offset bigint, order_id string, customer_id string, product_id string, reason string"
-    return spark.read.schema(rejected).parquet(f"{work}/quarantine")
+    return spark.read.schema(rejected).parquet(f"{work}/quarantine").drop("epoch")
 
 
 def stream_hourly_revenue_watermarked(

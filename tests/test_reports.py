@@ -2,12 +2,12 @@
 
 import pytest
 
-from shoplake.plans import analytics, cleaning, incremental, jobs, quality, reports
+from shoplake.plans import analytics, cleaning, history, incremental, jobs, quality, reports
 from tests.compare import assert_same, duckdb_over
 
 CASES = [
     (name, module)
-    for module in (reports, cleaning, quality, analytics, incremental)
+    for module in (reports, cleaning, quality, analytics, incremental, history)
     for name in dir(module)
     if name.endswith("_SQL") and name.isupper() and not name.startswith("_")
     and hasattr(jobs, name[:-4].lower())
