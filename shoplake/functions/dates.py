@@ -2,11 +2,11 @@
 
 Supported forms, tried in this order:
 
-* ``NN-NN-YYYY``: read month-first when both readings are real dates
+* ``NN-NN-YYYY``: read month-first when that is a real date
   (``01-05-2024`` is 5 January), otherwise day-first (``30-05-2025``);
   ``day_first=True`` always reads day-first.
 * ISO 8601 dates and date-times, with ``T`` or a space, optional fraction and
-  an optional ``Z`` or ``+hh:mm`` offset.  Times without an offset are UTC.
+  an optional ``Z``, ``+hh:mm`` or ``+hhmm`` offset.  Times without an offset are UTC.
 
 Anything else, including impossible dates such as ``31-02-2024``, is null.
 The session time zone must be UTC (see :func:`shoplake.session.prepare_session`).
@@ -22,8 +22,8 @@ from shoplake.functions.text import blank_if_null, strip_text
 NUMERIC_DATE = r"^([0-9]{2})-([0-9]{2})-([0-9]{4})$"
 ISO_DATE_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?"
+    r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
 )
 
 
@@ -42,13 +42,12 @@ def parse_timestamp(c: Column | str, day_first: bool = False) -> Column:
     if day_first:
         numeric = day_first_value
     else:
-        month_first_value = _calendar_date(y, a, b)
-        numeric = F.when(
-            month_first_value.isNotNull() & day_first_value.isNotNull(), month_first_value
-        ).otherwise(day_first_value)
+        numeric = F.coalesce(_calendar_date(y, a, b), day_first_value)
+    # Spark reads six fraction digits and offsets with a colon.
+    iso = F.regexp_replace(F.regexp_replace(s, r"(\.[0-9]{6})[0-9]+", "$1"), r"(:.*[+-][0-9]{2})([0-9]{2})$", "$1:$2")
     return (
         F.when(s.rlike(NUMERIC_DATE), numeric)
-        .when(s.rlike(ISO_DATE_TIME), s.try_cast("timestamp"))
+        .when(s.rlike(ISO_DATE_TIME), iso.try_cast("timestamp"))
     )
 
 

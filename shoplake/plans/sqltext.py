@@ -87,7 +87,6 @@ def timestamp(x: str) -> str:
     local = f"try_cast(regexp_replace({s}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', '') as timestamp)"
     return (
         f"(case when regexp_matches({s}, {lit(NUMERIC_DATE)}) then "
-        f"(case when {month_first} is not null and {day_first} is not null then {month_first} "
-        f"else {day_first} end) "
+        f"coalesce({month_first}, {day_first}) "
         f"when regexp_matches({s}, {lit(ISO_DATE_TIME)}) then {local} - to_minutes({offset}) end)"
     )

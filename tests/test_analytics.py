@@ -20,3 +20,15 @@ def test_growth_keeps_small_ratios(spark):
     orders = orders.selectExpr("month", "cast(v as decimal(18,2)) as order_value")
     growth = [r["growth_pct"] for r in reports.month_over_month_growth(orders).collect()]
     assert growth[0] is None and abs(growth[1] - 1 / 300000) < 1e-12
+
+
+def test_clusters_ignore_made_up_order_times(spark):
+    day = dt.datetime(2025, 12, 2)
+    rows = [(c, f"o{c}", day - dt.timedelta(days=30 * c), 100 * 4**c) for c in range(1, 7)]
+    rows += [(1, "unread", AS_OF.replace(tzinfo=None), 1), (7, "only unread", AS_OF.replace(tzinfo=None), 5)]
+    orders = spark.createDataFrame(rows, "customer_id long, order_id string, order_timestamp timestamp, v long")
+    orders = orders.selectExpr("*", "cast(v as decimal(18,2)) as order_value")
+    found = {r["customer_id"]: r for r in analytics.customer_value_clusters(orders, as_of=AS_OF).collect()}
+    assert sorted(found) == list(range(1, 8))
+    assert found[1]["recency_days"] == 60 and found[7]["recency_days"] is None
+    assert found[6]["cluster_label"] == analytics.CLUSTER_LABELS[0]

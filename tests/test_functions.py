@@ -58,6 +58,17 @@ def test_parse_timestamp(spark):
     ]
 
 
+def test_parse_timestamp_of_common_exporters(spark):
+    texts = ["2024-04-03T10:00:00.123456789Z", "2024-04-03T15:30:00+0530", "2024-04-03 15:30:00.5+05:30", "2024-04-03"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
+    assert [r[0] for r in df.orderBy("i").select(parse_timestamp("v")).collect()] == [
+        dt.datetime(2024, 4, 3, 10, 0, 0, 123456),
+        dt.datetime(2024, 4, 3, 10, 0),
+        dt.datetime(2024, 4, 3, 10, 0, 0, 500000),
+        dt.datetime(2024, 4, 3),
+    ]
+
+
 def test_parse_timestamp_day_first(spark):
     df = spark.createDataFrame([("03-04-2024",)], "v string")
     assert df.select(parse_timestamp("v", day_first=True)).first()[0] == dt.datetime(2024, 4, 3)
