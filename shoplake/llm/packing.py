@@ -175,14 +175,16 @@ def plan(histogram: np.ndarray, capacity: int) -> PackingPlan:
     open_runs: dict[int, list[tuple[tuple[int, ...], int]]] = {}
     for length in range(capacity, 0, -1):
         need = int(left[length])
+        # A room takes as many pieces as fit: after one, it is still the tightest.
         for room in range(length, capacity):
             while need and open_runs.get(room):
                 lengths, n = open_runs[room].pop()
-                used = min(n, need)
+                fill = min(room // length, need)
+                used = min(n, need // fill)
                 if n > used:
                     open_runs[room].append((lengths, n - used))
-                open_runs.setdefault(room - length, []).append(((*lengths, length), used))
-                need -= used
+                open_runs.setdefault(room - fill * length, []).append((lengths + (length,) * fill, used))
+                need -= fill * used
         while need:
             fill = min(capacity // length, need)
             n = need // fill

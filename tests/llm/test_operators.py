@@ -137,6 +137,18 @@ def test_packing_plan_is_close_to_full():
     assert sum(plan.repeats) <= 1.01 * (histogram * np.arange(1025)).sum() / 1024 + 1
 
 
+def test_packing_plan_fills_rooms_with_several_pieces():
+    for histogram, sequences in (({600: 1000, 100: 4000}, 1000), ({600: 3, 100: 14}, 4), ({700: 5, 150: 9, 20: 7}, 5)):
+        counts = np.zeros(1025, int)
+        counts[list(histogram)] = list(histogram.values())
+        plan = packing.plan(counts, 1024)
+        used = np.zeros(1025, int)
+        for lengths, n in zip(plan.lengths, plan.repeats, strict=True):
+            assert sum(lengths) <= 1024
+            np.add.at(used, list(lengths), n)
+        assert (used == counts).all() and sum(plan.repeats) == sequences
+
+
 def test_shuffle_is_whole_even_and_repeatable(documents, texts):
     def places():
         return {r["doc_id"]: (r["shard"], r["slot"], r["text"]) for r in shuffling.shuffle_into_shards(documents, 4, bucket_bytes=20_000).collect()}
