@@ -17,10 +17,18 @@ Secrets            long hexadecimal strings replaced by keyed hashes
 
 Digit runs that fail validation are left alone.  All steps are SQL
 expressions on the row's own text.  A null text stays null.
+
+A card often has other numbers beside it, such as a security code or an expiry
+date.  So all numbers in a row are read together: cards in their usual groups
+are taken first, then longer or looser ones, and what is left is searched for
+the other kinds.  Undoing can misread a card only where its new digits and a
+number beside it happen to form another valid card.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +47,15 @@ ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 DAY_FIRST_DATE = r"\d{2}/\d{2}/\d{4}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
 PHONE = r"(?:\+\d{1,3}[ .\-]?)?(?:\(\d{3}\) ?|\d{3}[ .\-])\d{3}[ .\-]\d{4}"
-CARD = r"\d(?:[ \-]?\d){12,18}"
-ANY = (
-    rf"{EMAIL}|(?<![\p{{L}}\p{{N}}_])(?=[0-9a-fA-F+(])(?:{HEX}|{ADDRESS}|{ISO_DATE}|{DAY_FIRST_DATE}|{SOCIAL}|{PHONE}|{CARD}){_END}"
-)
+# Numbers in a row, 13 digits or more, up to one that begins an address, a date or an e-mail.
+NUMBERS = r"(?=\d(?:[ \-]?\d){12})\d++(?:[ \-]\d++(?![\p{L}\p{N}_@]|[./]\d{1,3}[./]\d))*+"
+USUAL_CARD = r"^(?:\d{13,19}|\d{4}-\d{4}-\d{4}-\d{4}|\d{4}-\d{6}-\d{4,5})$"
+# In lists of small numbers, one stretch in ten has a valid check digit by chance.
+LOOSE_CARD = r"^\d{3,}(?:-\d{3,})*(?:-\d+)?$"
+MOST_DIGITS = 19
+_OTHERS = rf"{HEX}|{ADDRESS}|{ISO_DATE}|{DAY_FIRST_DATE}|{SOCIAL}|{PHONE}"
+NO_CARD = rf"{EMAIL}|{_EDGE}(?=[0-9a-fA-F+(])(?:{_OTHERS}){_END}"
+ANY = rf"{EMAIL}|{_EDGE}(?=[0-9a-fA-F+(])(?:{_OTHERS}|{NUMBERS}){_END}"
 
 
 def _keyed(key: str, kind: str, *parts: Column) -> Column:
@@ -116,6 +129,64 @@ def _card(found: Column, key: str, undo: bool) -> Column:
     return bind(_digits(found), replace)
 
 
+def _card_groups(groups: Column, start: Column, fits: Callable[[Column, Column], Column]) -> Column:
+    """How many of ``groups`` from ``start`` on make the longest valid card that ``fits(form, count)``; 0 if none."""
+
+    def valid(after: Column, n: Column) -> Column:
+        def test(form: Column) -> Column:
+            digits = _digits(form)
+            return F.when(F.length(digits).between(13, MOST_DIGITS) & fits(form, n), F.pmod(check_sum(digits), F.lit(10)) == 0)
+
+        return F.coalesce(bind(F.array_join(F.slice(after, F.lit(1), n), "-"), test), F.lit(False))
+
+    def longest(after: Column) -> Column:
+        return F.array_max(F.filter(F.sequence(F.lit(1), F.size(after)), lambda n: valid(after, n)))
+
+    return F.coalesce(bind(F.slice(groups, start + 1, F.lit(MOST_DIGITS)), longest), F.lit(0))
+
+
+def _cut_at_cards(numbers: Column) -> Column:
+    """``numbers`` in pieces: what stands before a card, the card, and so on, ending with the rest."""
+
+    def cut(parts: Column, groups: Column, usual: Column) -> Column:
+        def loose(i: Column) -> Column:
+            free = lambda n: ~F.exists(F.slice(usual, i + 1, n), lambda u: u > 0)
+            whole = lambda n: (i == 0) & (n == F.size(groups))
+            return _card_groups(groups, i, lambda form, n: (form.rlike(LOOSE_CARD) | whole(n)) & free(n))
+
+        def step(state: Column, i: Column) -> Column:
+            def add(n: Column) -> Column:
+                pieces = F.array(*[F.array_join(F.slice(parts, a + 1, b), "") for a, b in ((state["end"], i - state["end"]), (i, n))])
+                return F.when(n == 0, state).otherwise(
+                    F.struct((i + n).alias("end"), F.concat(state["pieces"], pieces).alias("pieces"))
+                )
+
+            here = F.element_at(usual, i + 1)
+            return F.when(i < state["end"], state).otherwise(bind(F.when(here > 0, here).otherwise(loose(i)), add))
+
+        start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("pieces"))
+        rest = lambda s: F.array(F.array_join(F.slice(parts, s["end"] + 1, F.size(parts)), ""))
+        return F.aggregate(F.sequence(F.lit(0), F.size(parts) - 1), start, step, lambda s: F.concat(s["pieces"], rest(s)))
+
+    def with_groups(parts: Column) -> Column:
+        def with_usual(groups: Column) -> Column:
+            usual = F.transform(groups, lambda _, i: _card_groups(groups, i, lambda form, n: form.rlike(USUAL_CARD)))
+            return bind(usual, lambda u: cut(parts, groups, u))
+
+        return bind(F.transform(parts, _digits), with_usual)
+
+    return bind(F.regexp_extract_all(numbers, F.lit(r"[ \-]?\d+"), 0), with_groups)
+
+
+def _numbers(found: Column, key: str, undo: bool) -> Column:
+    """Numbers in a row with the cards among them replaced, and other personal data between the cards."""
+
+    def piece(text: Column, i: Column) -> Column:
+        return F.when(F.pmod(i, F.lit(2)) == 1, _card(text, key, undo)).otherwise(_rebuilt(text, NO_CARD, lambda m: _other(m, key, undo)))
+
+    return F.array_join(F.transform(_cut_at_cards(found), piece), "")
+
+
 def _phone(found: Column, key: str, undo: bool) -> Column:
     def replace(digits: Column) -> Column:
         country = F.substr(digits, F.lit(1), F.length(digits) - 10)
@@ -147,8 +218,15 @@ def _date(found: Column, form: str, key: str, undo: bool) -> Column:
     return bind(F.date_diff(parsed, first).cast("long"), replace)
 
 
-def pseudonym(found: Column, key: str, undo: bool = False) -> Column:
-    """The replacement of one match of :data:`ANY`; hashes cannot be undone and stay."""
+def _rebuilt(text: Column, pattern: str, replace: Callable[[Column], Column]) -> Column:
+    """``text`` cut at all matches of ``pattern`` once and joined again with the matches replaced."""
+    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), replace)
+    between = F.split(text, pattern, -1)
+    return F.array_join(F.zip_with(between, found, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+
+def _other(found: Column, key: str, undo: bool, otherwise: Column | None = None) -> Column:
+    """The replacement of one match of :data:`NO_CARD`, or ``otherwise``."""
     domain = F.concat(F.substring(_keyed(key, "domain", F.lower(F.substring_index(found, "@", -1))), 1, 8), F.lit(".example"))
     email = F.concat(F.lit("u"), F.substring(_keyed(key, "email", F.lower(found)), 1, 12), F.lit("@"), domain)
     secret = F.substr(F.repeat(_keyed(key, "secret", found), F.ceil(F.length(found) / 64).cast("int")), F.lit(1), F.length(found))
@@ -156,28 +234,23 @@ def pseudonym(found: Column, key: str, undo: bool = False) -> Column:
     social = _refill(found, _permute_digits(_digits(found), 9, key, "social", undo))
     return (
         F.when(found.contains("@"), found if undo else email)
-        .when(whole(r"\d{13,19}"), _card(found, key, undo))
         .when(whole(HEX), found if undo else secret)
         .when(whole(ADDRESS), _address(found, key, undo))
         .when(whole(ISO_DATE), _date(found, "yyyy-MM-dd", key, undo))
         .when(whole(DAY_FIRST_DATE), _date(found, "dd/MM/yyyy", key, undo))
         .when(whole(SOCIAL), social)
         .when(whole(PHONE), _phone(found, key, undo))
-        .otherwise(_card(found, key, undo))
+        .otherwise(found if otherwise is None else otherwise)
     )
 
 
-def replace_personal_data(documents: DataFrame, key: str, undo: bool = False) -> DataFrame:
-    """``documents`` with pseudonyms in ``text``; every row and column stays.
-
-    The text is cut at all matches once, and the pieces are joined again with
-    the matches replaced.
-    """
+def pseudonym(found: Column, key: str, undo: bool = False) -> Column:
+    """The replacement of one match of :data:`ANY`; hashes cannot be undone and stay."""
+    return _other(found, key, undo, _numbers(found, key, undo))
 
-    def rebuilt(text: Column) -> Column:
-        found = F.transform(F.regexp_extract_all(text, F.lit(ANY), 0), lambda m: pseudonym(m, key, undo))
-        between = F.split(text, ANY, -1)
-        return F.array_join(F.zip_with(between, found, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
 
+def replace_personal_data(documents: DataFrame, key: str, undo: bool = False) -> DataFrame:
+    """``documents`` with pseudonyms in ``text``; every row and column stays."""
     text = F.col("text")
-    return documents.withColumn("text", F.when(text.rlike(r"[0-9@]|[a-fA-F]{32}"), rebuilt(text)).otherwise(text))
+    rebuilt = _rebuilt(text, ANY, lambda m: pseudonym(m, key, undo))
+    return documents.withColumn("text", F.when(text.rlike(r"[0-9@]|[a-fA-F]{32}"), rebuilt).otherwise(text))

@@ -180,6 +180,25 @@ def test_pseudonyms_keep_format_and_can_be_undone(spark):
     assert {r["doc_id"]: r["text"] for r in back.collect()}[1] == text
 
 
+def test_pseudonyms_find_cards_beside_other_numbers(spark):
+    # Made-up personal data around card numbers published for testing.
+    texts = [
+        "4111 1111 1111 1111 123", "4111 1111 1111 1111 05/27", "12 4111 1111 1111 1111", "12 4111111111111111 99",
+        "3782 822463 10005 1234", "41111111 11111111 123", "4111-1111-1111-1111 377-555-0271", "7 4111 1111 1111 1111 2024-02-29 5",
+        "4111 1111 1111 1111 5500 0000 0000 0004", "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1", "4111 1111 1111 1111 5th",
+    ]
+    secrets = ["4111111111111111", "378282246310005", "5500000000000004", "3775550271", "20240229"]
+    rows = spark.createDataFrame(list(enumerate([*texts, "1 2 3 " * 5000, "1234 " * 3000, "7" * 5000])), "doc_id long, text string").coalesce(1)
+    hidden = pseudonyms.replace_personal_data(rows, "key")
+    new = {r["doc_id"]: r["text"] for r in hidden.collect()}
+    for i, text in enumerate(texts):
+        assert re.sub(r"\d", "0", new[i]) == re.sub(r"\d", "0", text)
+        assert not any(s in re.sub(r"\D", "", new[i]) for s in secrets), (text, new[i])
+    assert new[0].endswith(" 123") and new[2].startswith("12 ") and new[0][:19] == new[2][3:]
+    back = {r["doc_id"]: r["text"] for r in pseudonyms.replace_personal_data(hidden, "key", undo=True).collect()}
+    assert [back[i] for i in range(len(texts))] == texts
+
+
 def test_raking_meets_all_marginals():
     import pandas as pd
 
