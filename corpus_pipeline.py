@@ -20,6 +20,8 @@ from shoplake.llm import mixing, near_duplicates, packing, pseudonyms, toxicity
 from shoplake.llm.common import read_documents, stage
 
 TOXIC_SCORE = 0.3
+# Documents are near duplicates from this overlap of their word shingles on.
+SIMILAR_PERCENT = 80
 PSEUDONYM_KEY = "rotate-this-key"
 
 
@@ -32,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id."""
-    return near_duplicates.keep_one(docs)
+    return near_duplicates.keep_one(docs, percent=SIMILAR_PERCENT)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

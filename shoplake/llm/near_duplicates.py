@@ -8,7 +8,7 @@ form groups.
 * Each class has a signature of ``COORDINATES`` minimum hashes.  It is posted
   under its coordinate-value pairs.  Linked classes agree in ``MATCHES``
   coordinates or more (fewer has a chance below one in ten million at a
-  similarity of 0.85), so under any fixed order of the pairs they share one of
+  similarity of 0.85, and one in three million at 0.80), so under any fixed order of the pairs they share one of
   the first ``COORDINATES - MATCHES + 1``.  Only those are posted, rare pairs
   first, which skips the long lists that common passages cause.
 * In each list all classes are first compared with one of them, which joins

@@ -90,6 +90,17 @@ def test_near_duplicate_groups_equal_brute_force(documents, texts):
     assert near_duplicates.keep_one(documents).count() == len(set(group))
 
 
+def test_corpus_keeps_one_of_copies_four_fifths_alike(spark):
+    import corpus_pipeline
+
+    copy, other = prose(1, 300).split(" "), prose(1, 300).split(" ")
+    # 296 shingles each: six changed words leave 266 of 326 in common, eight leave 256 of 336.
+    copy[20:140:20] = ["changed"] * 6
+    other[150:270:15] = ["different"] * 8
+    rows = spark.createDataFrame(list(enumerate([prose(1, 300), " ".join(copy), " ".join(other)])), "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, rows, "").collect()) == [0, 2]
+
+
 def test_repeated_passages_equal_brute_force(documents, texts, monkeypatch):
     raw = [(t or "").encode() for t in texts]
     seen = collections.Counter(b[i : i + 400] for b in raw for i in range(len(b) - 399))
