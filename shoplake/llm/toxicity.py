@@ -6,9 +6,11 @@ averaged, and a linear softmax turns the average into class probabilities.
 Vectors and softmax are trained together in numpy.  A misspelt insult shares
 most n-grams with the known spelling, so it lands near it.
 
-Only documents are labelled, not passages.  A document's odds are the sum of
-its passages' odds, so during training the gradient moves from all passages
+Only documents are labelled, not passages.  In training, a document's
+odds are the sum of its passages' odds, so the gradient moves from all passages
 to the ones that carry the label, and a short insult counts in a long text.
+A scored text has the odds of its worst passage, so clean passages add nothing
+and a text does not become toxic by its length.
 
 Null and empty texts have no passage and get the score of an empty bag.
 """
@@ -153,21 +155,22 @@ def train(
 
 
 def score_texts(model: ToxicityModel, texts: list[str]) -> np.ndarray:
-    """Toxicity probability of each text."""
+    """Toxicity probability of each text, that of its worst passage."""
     grams, passages, owner = passage_grams(texts)
     size = np.maximum(np.bincount(passages, minlength=len(owner)), 1)
     logit = np.bincount(passages, model.weights[grams], len(owner)) / size + model.bias
-    odds = np.bincount(owner, np.exp(np.clip(logit, -30, 30)), len(texts))
+    odds = np.zeros(len(texts))
+    np.maximum.at(odds, owner, np.exp(np.clip(logit, -30, 30)))
     odds = np.where(np.bincount(owner, minlength=len(texts)) == 0, np.exp(model.bias), odds)
     return odds / (1 + odds)
 
 
-def fit(documents: DataFrame, labels: DataFrame, per_class: int = 1200, max_chars: int = 20_000) -> ToxicityModel:
+def fit(documents: DataFrame, labels: DataFrame, per_class: int = 1200, max_chars: int = 20_000, max_long: int = 20) -> ToxicityModel:
     """Train on at most ``per_class`` labelled documents of each class.
 
-    The sample comes from the smallest hashes of ``doc_id``.  Documents above
-    ``max_chars`` characters are left out of training only, which bounds what
-    reaches the driver.  Ids with conflicting labels count as toxic.
+    The sample comes from the smallest hashes of ``doc_id``.  At most
+    ``max_long`` of them may have more than ``max_chars`` characters, and none
+    more than ten times as many, which bounds what reaches the driver.  Ids with conflicting labels count as toxic.
     """
     marks = (
         labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -175,8 +178,10 @@ def fit(documents: DataFrame, labels: DataFrame, per_class: int = 1200, max_char
         .agg(F.max("toxic").alias("toxic"))
     )
     chosen = bounded_sample(marks, "toxic", F.xxhash64("doc_id"), per_class)
-    short = documents.where(F.length("text") <= max_chars).select("doc_id", "text")
-    rows = short.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas()
+    marked = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    size = F.length("text")
+    long = marked.where((size > max_chars) & (size <= 10 * max_chars)).orderBy(F.xxhash64("doc_id")).limit(max_long)
+    rows = marked.where(size <= max_chars).union(long).dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas()
     return train(rows["text"].tolist(), rows["toxic"].to_numpy())
 
 

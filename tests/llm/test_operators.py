@@ -250,6 +250,15 @@ def test_toxicity_finds_unseen_misspellings(spark, documents):
     assert len(scored) == documents.count() and all(0 <= r["score"] <= 1 for r in scored)
 
 
+def test_clean_text_stays_clean_at_any_length():
+    # Mild made-up insults in made-up prose.
+    texts = [prose(i, 60) + (" you worthless " if i % 2 else " ") + prose(i + 1000, 30) for i in range(400)]
+    model = toxicity.train(texts, np.arange(400) % 2)
+    clean = [t for t in texts[::2] if toxicity.score_texts(model, [t])[0] < 0.02][:50]
+    once, often, insult = toxicity.score_texts(model, [clean[0], " ".join(clean * 40), " ".join(clean * 40) + " you worthless "])
+    assert len(clean) == 50 and once < 0.05 and often < 0.1 and insult > 0.5
+
+
 def test_language_filters_name_the_language(documents):
     english, german = "the weather is nice and the people are out", "das wetter ist schön und die leute sind draußen"
     filters = language.build([english, english, german, german], ["en", "en", "de", "de"])
