@@ -165,7 +165,7 @@ def score_texts(model: ToxicityModel, texts: list[str]) -> np.ndarray:
     return odds / (1 + odds)
 
 
-def fit(documents: DataFrame, labels: DataFrame, per_class: int = 1200, max_chars: int = 20_000, max_long: int = 20) -> ToxicityModel:
+def fit(documents: DataFrame, labels: DataFrame, per_class: int = 1500, max_chars: int = 20_000, max_long: int = 20) -> ToxicityModel:
     """Train on at most ``per_class`` labelled documents of each class.
 
     The sample comes from the smallest hashes of ``doc_id``.  At most
