@@ -18,6 +18,7 @@ from shoplake.llm import (
     quality_rules,
     repeated_passages,
     shuffling,
+    signature_trees,
     toxicity,
 )
 from shoplake.llm.common import read_documents
@@ -79,6 +80,11 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of documents linked by 80 % or more of their word shingles, per document."""
+    return signature_trees.similar_groups(read_documents(spark, source_dir), percent=80)
+
+
 def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str = "rotate-this-key") -> DataFrame:
     """Every document with personal data replaced by keyed pseudonyms of the same format."""
     return pseudonyms.replace_personal_data(read_documents(spark, source_dir), key)
