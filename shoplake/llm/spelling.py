@@ -7,8 +7,8 @@ continues with ends in a leaf, so long unshared endings take no space.
 **Frontier.**  A state is a word, a place in it, a node and the number of edits
 so far.  Each level joins all states with the edges of that depth.  A state
 follows its own letter and, while it is unchanged, also tries every other
-letter of the node and the node without its own letter.  States that reach a
-leaf with one edit are neighbours.
+letter of the node and the node without its own letter, as far as the letter
+after that can follow.  States that reach a leaf with one edit are neighbours.
 
 Two words that differ by one edit agree in the first or the last half of the
 longer one.  So a word enters the trie in the middle, where few words are left,
@@ -77,7 +77,8 @@ def _both_ways(words: DataFrame) -> DataFrame:
 def _build_trie(words: DataFrame, path: str) -> None:
     """Write ``depth, node, next``: the nodes that two or more words share, a folder per depth.
 
-    ``next`` holds ``letter, child, leaf``; ``leaf`` identifies the word if only one continues so.
+    ``next`` holds ``letter, child, leaf, ahead``.  ``leaf`` identifies the word if only one
+    continues so, and otherwise ``ahead`` has the letters that follow.
     """
     length = F.length("word")
     steps = words.select("side", "word", F.explode(F.sequence(F.floor(length / 2).cast("int"), length)).alias("depth"))
@@ -85,7 +86,6 @@ def _build_trie(words: DataFrame, path: str) -> None:
         "depth",
         _node(F.col("side"), F.substr("word", F.lit(1), F.col("depth"))).alias("node"),
         _letter(F.col("word"), F.col("depth")).alias("letter"),
-        # The end of a word is no letter, so that its child can't be taken for the node itself.
         _node(F.col("side"), F.substr("word", F.lit(1), F.col("depth") + 1)).alias("child"),
         _node(F.col("side"), F.col("word")).alias("leaf"),
     )
@@ -94,7 +94,13 @@ def _build_trie(words: DataFrame, path: str) -> None:
     )
     child = F.struct("letter", "child", F.when(F.col("n") == 1, F.col("leaf")).alias("leaf"))
     nodes = counted.groupBy("depth", "node").agg(F.sum("n").alias("n"), F.collect_list(child).alias("next")).where("n > 1")
-    nodes.drop("n").write.partitionBy("depth").parquet(path)
+    nodes = stage(nodes.drop("n"), "trie-nodes")
+    inner = nodes.select("depth", "node", F.inline("next"))
+    ahead = nodes.select(F.col("node").alias("child"), F.col("next.letter").alias("ahead"))
+    leaves = inner.where("leaf is not null").withColumn("ahead", F.lit(None).cast("array<string>"))
+    joined = inner.where("leaf is null").join(ahead, "child").select(*leaves.columns).unionByName(leaves)
+    listed = F.collect_list(F.struct("letter", "child", "leaf", "ahead")).alias("next")
+    joined.groupBy("depth", "node").agg(listed).write.partitionBy("depth").parquet(path)
 
 
 def _step(states: DataFrame, nodes: DataFrame, depth: int) -> DataFrame:
@@ -110,21 +116,22 @@ def _step(states: DataFrame, nodes: DataFrame, depth: int) -> DataFrame:
     def reached(c: Column, edited: Column, edits: Column) -> Column:
         return F.struct(edited.alias("target"), c["child"].alias("node"), edits.alias("edits"), c["leaf"].alias("leaf"))
 
-    def fits(c: Column, edited: Column) -> Column:
-        return c["leaf"].isNull() | (c["leaf"] == _node(side, edited))
+    def fits(c: Column, edited: Column, ahead: Column) -> Column:
+        return F.when(c["leaf"].isNull(), F.array_contains(c["ahead"], ahead)).otherwise(c["leaf"] == _node(side, edited))
 
     followed = F.transform(
-        F.filter("next", lambda c: (c["letter"] == own) & F.when(unchanged, c["leaf"].isNull()).otherwise(fits(c, target))),
+        F.filter("next", lambda c: (c["letter"] == own) & F.when(unchanged, c["leaf"].isNull()).otherwise(fits(c, target, following))),
         lambda c: reached(c, target, F.col("edits")),
     )
     replaced = F.transform(
-        F.filter("next", lambda c: (c["letter"] > own) & (own != "") & fits(c, F.concat(head, c["letter"], tail))),
+        F.filter("next", lambda c: (c["letter"] > own) & (own != "") & fits(c, F.concat(head, c["letter"], tail), following)),
         lambda c: reached(c, F.concat(head, c["letter"], tail), F.lit(1)),
     )
     # Of equal letters in a row only the last is taken out.
     skipped = F.transform(
         F.filter(
-            "next", lambda c: (c["letter"] == following) & (own != "") & (own != following) & fits(c, F.concat(head, tail))
+            "next",
+            lambda c: (c["letter"] == following) & (own != "") & (own != following) & fits(c, F.concat(head, tail), _letter(target, depth + 2)),
         ),
         lambda c: reached(c, F.concat(head, tail), F.lit(1)),
     )
@@ -138,7 +145,7 @@ def _pairs_in_trie(words: DataFrame) -> DataFrame:
     spelled = stage(_both_ways(words), "spelled-words")
     trie = run_dir(spark, "trie")
     _build_trie(spelled, trie)
-    schema = "depth int, node long, next array<struct<letter string, child long, leaf long>>"
+    schema = "depth int, node long, next array<struct<letter string, child long, leaf long, ahead array<string>>>"
     nodes = spark.read.schema(schema).parquet(trie)
     lowest, deepest = nodes.agg(F.min("depth"), F.max("depth")).first()
     found: list[DataFrame] = []
