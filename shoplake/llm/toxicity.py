@@ -95,22 +95,26 @@ def train(
     """Fit n-gram vectors and the softmax on labelled texts.
 
     N-grams found in fewer than ``min_share`` of the texts (three at least) keep a zero vector.
-    With one class only, the model returns that class's smoothed share.
+    With one class only, the model returns that class's smoothed share.  Without
+    texts nothing is known to be toxic, and every score is next to 0.
     """
     toxic = np.asarray(toxic, dtype=np.float32)
+    if not len(texts):
+        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), -30.0)
     share = (toxic.sum() + 0.5) / (len(toxic) + 1.0)
     prior = float(np.log(share / (1 - share)))
     zero = ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), prior)
-    if not len(texts) or toxic.min() == toxic.max():
+    if toxic.min() == toxic.max():
         return zero
     buckets = 1 << BUCKET_BITS
     found_in = np.zeros(buckets, np.int64)
-    parts, sizes, passages_before = [], [], 0
-    for a, b in byte_chunks(texts, 1 << 18):
+    parts, sizes, spans, passages_before = [], [], [], 0
+    for a, b in byte_chunks(texts, 1 << 19):
         grams, passages, owner = passage_grams(texts[a:b])
         found_in += np.bincount(np.unique(owner[passages] << 32 | grams) & 0xFFFFFFFF, minlength=buckets)
         sizes.append(np.bincount(passages, minlength=len(owner)))
-        parts.append((grams, passages + np.int32(passages_before), owner + a))
+        parts.append((grams, passages, owner + a))
+        spans.append(slice(passages_before, passages_before + len(owner)))
         passages_before += len(owner)
     owner = np.concatenate([p[2] for p in parts])
     if not len(owner):
@@ -120,9 +124,11 @@ def train(
     known = found_in >= max(3, min_share * len(texts))
     used = np.flatnonzero(known)
     number = np.cumsum(known) - 1
-    column = np.concatenate([number[g[known[g]]] for g, _, _ in parts])
-    row = np.concatenate([p[known[g]] for g, p, _ in parts]).astype(np.int64)
-    del parts
+    # N-grams stay in the parts that they came in, as 32-bit numbers, so that a
+    # step never holds more than one part's values.
+    for i, (grams, passages, _) in enumerate(parts):
+        kept = known[grams]
+        parts[i] = (number[grams[kept]].astype(np.int32), passages[kept])
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (len(used), dim))
     softmax = rng.normal(0, 0.1, (dim, 2))
@@ -134,11 +140,16 @@ def train(
         # The softmax is linear, so the mean of vectors times the class
         # difference equals the mean of one number per n-gram.
         toward = softmax[:, 1] - softmax[:, 0]
-        logit = np.bincount(row, (vectors @ toward)[column], len(owner)) / size + bias[1] - bias[0]
+        gram_logit = vectors @ toward
+        logit = np.full(len(owner), bias[1] - bias[0])
+        for (column, row), span in zip(parts, spans, strict=True):
+            logit[span] += np.bincount(row, gram_logit[column], span.stop - span.start) / size[span]
         odds = np.exp(np.clip(logit, -30, 30))
         total = np.bincount(owner, odds, len(texts)) + 1e-9
         pull = ((total / (1 + total) - toxic) * weight / total)[owner] * odds
-        per_gram = np.bincount(column, (pull / size)[row], len(used))
+        per_gram = np.zeros(len(used))
+        for (column, row), span in zip(parts, spans, strict=True):
+            per_gram += np.bincount(column, (pull[span] / size[span])[row], len(used))
         slope = vectors.T @ per_gram
         grads = (
             np.outer(per_gram, toward) + decay * vectors,
