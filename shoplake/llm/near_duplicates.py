@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.common import byte_chunks, keep_listed, stage
@@ -211,13 +211,37 @@ def _read_sets(nodes: DataFrame, posted: DataFrame, documents: DataFrame) -> Dat
 
 
 def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest shingles of many similar sets, with their ``place`` in each set's order."""
-    items = sets.select("node", F.col("n_shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    frequency = items.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("n", "shingle"))
-    reach = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    placed = items.join(frequency, "shingle").withColumn("place", rank)
-    return stage(placed.where((F.col("place") <= reach) & (F.col("n") > 1)).drop("n"), "rare-shingles")
+    """The rarest shingles of many similar sets, with their ``place`` in each set's order.
+
+    As with the coordinates, frequencies from a hashed table of fixed size only
+    set the order.  No set sends more than the shingles that can matter.
+    """
+    slots = 1 << 16
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(slots, np.int64)
+        for batch in batches:
+            for shingles in batch["shingles"]:
+                seen += np.bincount(shingles & (slots - 1), minlength=slots)
+        at = np.flatnonzero(seen)
+        yield pd.DataFrame({"slot": at, "n": seen[at]})
+
+    counted = sets.select("shingles").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(slots, np.int64)
+    frequency[counted["slot"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
+
+    @F.pandas_udf("array<long>")
+    def rarest(sets: pd.Series) -> pd.Series:
+        out = []
+        for shingles in sets:
+            reach = len(shingles) - -(-len(shingles) * percent // 100) + 1
+            out.append(shingles[np.lexsort((shingles, frequency[shingles & (slots - 1)]))[:reach]])
+        return pd.Series(out, dtype=object)
+
+    first = sets.select("node", F.col("n_shingles").alias("size"), F.posexplode(rarest("shingles")).alias("place", "shingle"))
+    first = stage(first.withColumn("place", F.col("place") + 1), "rare-shingles")
+    shared = first.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return stage(first.join(shared, "shingle", "left_semi"), "rare-shingles")
 
 
 def _crowded_pairs(rare: DataFrame, groups: DataFrame, percent: int, with_all: bool) -> DataFrame:
@@ -337,9 +361,11 @@ def find_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
 def keep_one(documents: DataFrame, percent: int = 85) -> DataFrame:
     """The rows of ``documents`` that stand for their near-duplicate group.
 
-    Repeated rows of a kept id count as copies of it, and one of them stays.
-    Rows without ``doc_id`` stay unless their set is that of a row with one.
+    Of rows with a kept id and equal texts one stays; different texts under
+    such an id all stay.  Rows without ``doc_id`` stay too, one of each set of
+    equal rows.
     """
-    groups = find_groups(documents, percent).where("kept").groupBy("doc_id").agg(F.min("set_key").alias("set_key"))
-    with_id = documents.join(groups.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return with_id.unionByName(documents.where("doc_id is null"))
+    kept = find_groups(documents, percent).where("kept").select("doc_id").distinct()
+    with_id = documents.join(kept, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
+    with_id = with_id.dropDuplicates(["doc_id", "_text"]).drop("_text")
+    return with_id.unionByName(documents.where("doc_id is null").distinct())
