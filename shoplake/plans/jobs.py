@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.plans import analytics, cleaning, history, identity, incremental, pipeline, quality, reports
+from shoplake.plans import admission, affinity, analytics, cleaning, history, identity, incremental, pipeline, quality, reports
 from shoplake.schemas import ORDER_COLUMNS
 from shoplake.plans.tables import ShopTables
 from shoplake.session import output_dir
@@ -350,3 +350,23 @@ def upsert_orders_from_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ShopTables(spark, source_dir)
     return history.status_history(history.order_records(t.orders, t.order_feed, t.customers, t.products))
+
+
+def readmit_quarantined_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all orders with the earlier half of customers and products, then admit the rest with the later half."""
+    t = ShopTables(spark, source_dir)
+    store = admission.AdmissionStore(spark, output_dir(spark, "admitted_orders", source_dir))
+
+    def earlier_half(raw: DataFrame) -> DataFrame:
+        top = raw.agg(F.max("load_seq")).first()[0] or 0
+        return raw.where(F.col("load_seq") * 2 <= top)
+
+    customers = cleaning.clean_customers(earlier_half(t.raw_customers))
+    products = cleaning.clean_products(earlier_half(t.raw_products))
+    store.admit(1, t.raw_orders, customers, products, t.as_of)
+    return store.admit(2, None, t.customers, t.products, t.as_of)
+
+
+def basket_affinity_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ShopTables(spark, source_dir)
+    return affinity.basket_affinity(quality.orders_with_read_time(t.raw_orders, t.customers, t.products, t.as_of))

@@ -145,6 +145,38 @@ def _epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
 
 # -- first record per order id ------------------------------------------------
 
+def _run_on_new_orders(
+    spark: SparkSession,
+    source: FeedSource,
+    customers: DataFrame,
+    products: DataFrame,
+    checkpoint_dir: str,
+    trigger: Trigger,
+    write: Callable[[DataFrame, int], None],
+) -> StreamingQuery:
+    """Give each micro-batch's new orders to ``write``: the first record of every order id not seen before.
+
+    Checkpointed state holds the record with the smallest feed offset per
+    order id, combined within each task before the shuffle, and the times of
+    the first and the last micro-batch that brought the id.  An id is new when
+    both are the same, wherever its offset lies.  A replayed micro-batch keeps
+    its time, so it finds the same orders.
+    """
+    cleaned = clean_feed(read_feed(spark, source), customers, products)
+    seen = cleaned.withColumn("seen", F.current_timestamp())
+    first = seen.groupBy("order_id").agg(
+        F.min_by(F.struct(*cleaned.columns), "feed_offset").alias("first"),
+        F.min("seen").alias("first_seen"),
+        F.max("seen").alias("last_seen"),
+    )
+
+    def write_new(batch: DataFrame, epoch: int) -> None:
+        write(batch.where("first_seen = last_seen").select("first.*"), epoch)
+
+    writer = first.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write_new)
+    return _run(writer, trigger)
+
+
 def stream_dedup_orders(
     spark: SparkSession,
     source: FeedSource,
@@ -154,28 +186,142 @@ def stream_dedup_orders(
     checkpoint_dir: str,
     trigger: Trigger = Trigger(),
 ) -> StreamingQuery:
-    """Append the first record of each order id, dropping redeliveries and repeats.
+    """Append the first record of each order id, dropping redeliveries and repeats."""
+    return _run_on_new_orders(spark, source, customers, products, checkpoint_dir, trigger, _epoch_writer(output_dir))
 
-    Checkpointed state holds the record with the smallest feed offset per
-    order id, combined within each task before the shuffle.  A micro-batch
-    reports every order id it touched; offsets grow with arrival, so the ids
-    seen for the first time are those beyond the last offset stored earlier.
+
+# -- sessions -------------------------------------------------------------------
+
+SESSION_GAP_SECONDS = 1800
+
+
+def stream_session_activity(
+    spark: SparkSession,
+    source: FeedSource,
+    customers: DataFrame,
+    products: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+    trigger: Trigger = Trigger(),
+    gap_seconds: int = SESSION_GAP_SECONDS,
+) -> StreamingQuery:
+    """Store what sessions are made of: each customer's orders per slot of one gap's length.
+
+    Orders in one slot always belong to one session, so their number and their
+    first and last time say all about them.  Every micro-batch adds its own
+    counts; :func:`sessions_from_slots` puts them together.  A late order can
+    thus extend a session or join two at any time, and a customer with very
+    many orders takes no more than a row per slot and micro-batch.
     """
-    cleaned = clean_feed(read_feed(spark, source), customers, products)
-    first = cleaned.groupBy("order_id").agg(F.min_by(F.struct(*cleaned.columns), "feed_offset").alias("first"))
     append = _epoch_writer(output_dir)
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        last = None
+    def write(orders: DataFrame, epoch: int) -> None:
+        slot = F.floor(F.unix_micros("order_timestamp") / (gap_seconds * 1_000_000)).alias("slot")
+        slots = orders.groupBy("customer_id", slot).agg(
+            F.min("order_timestamp").alias("first_ts"), F.max("order_timestamp").alias("last_ts"), F.count(F.lit(1)).alias("orders")
+        )
+        append(slots, epoch)
+
+    return _run_on_new_orders(spark, source, customers, products, checkpoint_dir, trigger, write)
+
+
+def sessions_from_slots(slots: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``customer_id, session_start, last_order_ts, orders`` as of the slots stored so far.
+
+    An order at most ``gap_seconds`` after the one before belongs to its session.
+    """
+    from pyspark.sql.window import Window
+
+    whole = slots.groupBy("customer_id", "slot").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("orders").alias("orders")
+    )
+    by_time = Window.partitionBy("customer_id").orderBy("slot")
+    pause = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(by_time))
+    opens = F.coalesce((pause > gap_seconds * 1_000_000).cast("int"), F.lit(1))
+    numbered = whole.withColumn("opens", opens).withColumn("session", F.sum("opens").over(by_time))
+    return numbered.groupBy("customer_id", "session").agg(
+        F.min("first_ts").alias("session_start"), F.max("last_ts").alias("last_order_ts"), F.sum("orders").alias("orders")
+    ).drop("session")
+
+
+# -- stock ----------------------------------------------------------------------
+
+_TOTALS = "product_id bigint, ordered bigint, ran_out boolean, turn bigint"
+
+
+def first_over_stock(orders: DataFrame, stock: DataFrame, span: int = 1_000_000) -> DataFrame:
+    """The first order of each product at which all units ordered exceed ``stock``.
+
+    ``stock`` has ``product_id, stock_quantity`` and the units ``ordered``
+    before.  A very popular product's orders are added up within spans of feed
+    positions.  Only one total per span is ordered over the whole product, and
+    only the span where the stock is exceeded is looked through.
+    """
+    from pyspark.sql.window import Window
+
+    within = Window.partitionBy("product_id", "span").orderBy("feed_offset")
+    across = Window.partitionBy("product_id").orderBy("span")
+    spanned = orders.select("product_id", "feed_offset", "arrival_ts", "quantity", F.floor(F.col("feed_offset") / span).alias("span"))
+    running = spanned.withColumn("units", F.sum("quantity").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    spans = running.groupBy("product_id", "span").agg(F.sum("quantity").alias("total"), F.max("units").alias("highest"))
+    earlier = F.coalesce(F.sum("total").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    reached = spans.withColumn("earlier", earlier).join(stock.where("stock_quantity is not null"), "product_id")
+    reached = reached.withColumn("base", F.col("ordered") + F.col("earlier")).where("base + highest > stock_quantity")
+    where = reached.groupBy("product_id").agg(F.min(F.struct("span", "base", "stock_quantity")).alias("at")).select("product_id", "at.*")
+    over = running.join(where, ["product_id", "span"]).where("base + units > stock_quantity")
+    found = F.struct("stock_quantity", "feed_offset", "arrival_ts", (F.col("base") + F.col("units")).alias("units_ordered"))
+    return over.groupBy("product_id").agg(F.min_by(found, "feed_offset").alias("one")).select("product_id", "one.*")
+
+
+def stream_stockouts(
+    spark: SparkSession,
+    source: FeedSource,
+    customers: DataFrame,
+    products: DataFrame,
+    output_dir: str,
+    totals_dir: str,
+    checkpoint_dir: str,
+    trigger: Trigger = Trigger(),
+) -> StreamingQuery:
+    """Append each product once, when the orders of the feed first exceed its stock.
+
+    The units ordered so far lie beside the output, one row per product.  They
+    are kept for the last two micro-batches, so a replayed one starts from the
+    same totals and replaces what it wrote.
+    """
+    append = _epoch_writer(output_dir)
+    keep = _partition_writer(totals_dir, "turn")
+
+    def write(orders: DataFrame, epoch: int) -> None:
+        session = orders.sparkSession
+        orders = orders.select("product_id", "feed_offset", "arrival_ts", "quantity").persist()
+        stock = products.select("product_id", "stock_quantity")
         if epoch > 0:
-            stored = batch.sparkSession.read.schema("feed_offset bigint, epoch bigint").parquet(output_dir)
-            last = stored.where(F.col("epoch") < epoch).agg(F.max("feed_offset")).first()[0]
-        append(batch if last is None else batch.where(F.col("feed_offset") > last), epoch)
+            kept = session.read.schema(_TOTALS).parquet(totals_dir).where(F.col("turn") == (epoch - 1) % 2)
+            stock = stock.join(kept.drop("turn"), "product_id", "left")
+        else:
+            stock = stock.withColumns({"ordered": F.lit(0), "ran_out": F.lit(False)})
+        stock = stock.select(
+            "product_id",
+            "stock_quantity",
+            F.coalesce("ordered", F.lit(0)).cast("bigint").alias("ordered"),
+            F.coalesce("ran_out", F.lit(False)).alias("ran_out"),
+        )
+        out = first_over_stock(orders, stock.where("not ran_out")).persist()
+        append(out, epoch)
+        added = orders.groupBy("product_id").agg(F.sum("quantity").alias("added"))
+        totals = stock.join(added, "product_id", "left").join(out.select("product_id", F.lit(True).alias("now")), "product_id", "left")
+        totals = totals.select(
+            "product_id",
+            (F.col("ordered") + F.coalesce("added", F.lit(0))).alias("ordered"),
+            (F.col("ran_out") | F.coalesce("now", F.lit(False))).alias("ran_out"),
+            F.lit(epoch % 2).cast("bigint").alias("turn"),
+        )
+        keep(totals, epoch)
+        out.unpersist()
+        orders.unpersist()
 
-    writer = first.select("first.*").writeStream.outputMode("update").option(
-        "checkpointLocation", checkpoint_dir
-    ).foreachBatch(write)
-    return _run(writer, trigger)
+    return _run_on_new_orders(spark, source, customers, products, checkpoint_dir, trigger, write)
 
 
 # -- running aggregates ---------------------------------------------------------

@@ -50,6 +50,25 @@ def stream_dedup_orders(spark: SparkSession, feed_dir: str, source_dir: str, wor
     return spark.read.parquet(f"{work}/out").select(*FEED_ORDER_COLUMNS)
 
 
+def stream_session_activity(spark: SparkSession, feed_dir: str, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Sessions of each customer: orders with at most 30 minutes between one and the next."""
+    t, work = _setup(spark, source_dir, work_dir, "stream_session_activity")
+    feed.stream_session_activity(
+        spark, FeedSource(feed_dir), t.customers, t.products, f"{work}/out", f"{work}/checkpoint"
+    )
+    return feed.sessions_from_slots(spark.read.parquet(f"{work}/out"))
+
+
+def stream_stockouts(spark: SparkSession, feed_dir: str, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Products whose orders in the feed exceed their stock, with the order that did."""
+    t, work = _setup(spark, source_dir, work_dir, "stream_stockouts")
+    feed.stream_stockouts(
+        spark, FeedSource(feed_dir), t.customers, t.products, f"{work}/out", f"{work}/totals", f"{work}/checkpoint"
+    )
+    found = "product_id bigint, stock_quantity bigint, feed_offset bigint, arrival_ts timestamp, units_ordered bigint"
+    return spark.read.schema(found).parquet(f"{work}/out").drop("epoch")
+
+
 def stream_late_records(spark: SparkSession, feed_dir: str, source_dir: str, work_dir: str | None = None) -> DataFrame:
     t, work = _setup(spark, source_dir, work_dir, "stream_late_records")
     feed.stream_late_records(
@@ -115,5 +134,7 @@ __all__ = [
     "stream_late_records",
     "stream_orders",
     "stream_quarantine_feed",
+    "stream_session_activity",
     "stream_status_counts",
+    "stream_stockouts",
 ]
