@@ -20,9 +20,10 @@ suffixes again.  After the last round, neighbours that never differed share
 ``LENGTH`` bytes, and runs of them are the repeated intervals.
 
 **Frequent anchors.**  A passage in a large part of all texts can put very many
-different stretches under one anchor.  These are filed again in short blocks
-under the bytes that all strings of a block share, and at last string by
-string, where equal hashes settle them.
+different stretches under one anchor.  These are filed again in shorter and
+shorter blocks under the bytes that all strings of a block share.  Only blocks
+at a passage's edge differ and are cut further, at last string by string,
+where equal hashes settle them.
 
 Null texts count as empty.  Texts below ``LENGTH`` bytes never change.
 """
@@ -42,9 +43,12 @@ from shoplake.llm.common import keep_listed, stage
 LENGTH = 400
 ANCHOR = 32
 ROUNDS = 4
-MERGE_BYTES = 4 << 20
+# A merge takes some eighty bytes of memory for each byte of text.
+MERGE_BYTES = 1 << 20
 # More different stretches than this under one anchor are filed again.
 FREQUENT = 5_000
+# Starts in a block each time; blocks that are equal as a whole are not cut further.
+BLOCKS = (32, 8, 2, 1)
 
 _rng = np.random.default_rng(97)
 _BYTES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
@@ -168,8 +172,8 @@ def _file_again(frequent: DataFrame, texts: DataFrame, block: int) -> DataFrame:
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for key, text, found in zip(batch["text_key"], batch["text"], batch["stretches"], strict=True):
+                out = []
                 hashes = Hashes(np.frombuffer(_bytes(text), np.uint8))
                 for s in found:
                     # Blocks are counted back from the anchor, alike in every text.
@@ -180,7 +184,7 @@ def _file_again(frequent: DataFrame, texts: DataFrame, block: int) -> DataFrame:
                         core = hashes.of(np.array([end]), LENGTH - block + 1)
                         whole = hashes.of(own[:1], len(own) + LENGTH - 1)
                         out.append((key, int(core.view(np.int64)[0]), int(own[0]), len(own), int(end), int(whole.view(np.int64)[0])))
-            yield pd.DataFrame(out, columns=["text_key", "anchor", "first", "count", "at", "whole"])
+                yield pd.DataFrame(out, columns=["text_key", "anchor", "first", "count", "at", "whole"])
 
     return _with_texts(frequent, texts).mapInPandas(rows, _STRETCH)
 
@@ -224,7 +228,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     """``text_key, first, count``: runs of starts of repeated strings, for ``texts`` (``text_key, text``)."""
     filed = stage(_file(texts), "stretches")
     results = []
-    for block in (32, 1, 0):
+    for block in (*BLOCKS, 0):
         # Most anchors occur once; the rest of the work skips their stretches.
         shared = filed.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
         filed = stage(filed.join(shared, "anchor", "left_semi"), "shared-stretches")
