@@ -7,10 +7,10 @@ different values stay different, and whoever holds the key can undo it.
 
 =================  ==========================================================
 Payment cards      13-19 digits with a valid check digit; the new number has one too
-Phone numbers      country code kept, the last ten digits permuted
+Phone numbers      national and international forms; country code kept, the last ten digits permuted
 IPv4 addresses     octets up to 255, permuted as 32 bits
 Social security    ``ddd-dd-dddd``, nine digits permuted
-Dates              real days from 1900 to 2099 (``yyyy-mm-dd``, ``dd/mm/yyyy``)
+Dates              real days from 1900 to 2099 (``yyyy-mm-dd``, ``dd/mm/yyyy``, ``mm/dd/yyyy``)
 E-mail addresses   name and domain replaced by keyed hashes
 Secrets            long hexadecimal strings replaced by keyed hashes
 =================  ==========================================================
@@ -18,6 +18,10 @@ Secrets            long hexadecimal strings replaced by keyed hashes
 Digit runs that fail validation are left alone.  All steps are SQL
 expressions on the row's own text.  A null text stays null.
 
+Ten digits in one piece are taken for a phone number if they begin like one (2 to
+9), unless a word before them names another kind of number (:data:`NOT_PHONES`).
+``nn/nn/yyyy`` is read day-first where that is a real date, otherwise month-first.
+
 A card often has other numbers beside it, such as a security code or an expiry
 date.  So all numbers in a row are read together: cards in their usual groups
 are taken first, then longer or looser ones, and what is left is searched for
@@ -27,6 +31,7 @@ number beside it happen to form another valid card.
 
 from __future__ import annotations
 
+import calendar
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +42,11 @@ from shoplake.llm.common import bind
 ROUNDS = 8
 FIRST_DAY = "1900-01-01"
 DAYS = (250, 292)  # 73,000 days
+# Days of a common year that can only be read month-first, and the years with a 29 February.
+MONTH_FIRST_DAYS = [
+    f"{month:02d}/{day:02d}" for month in range(1, 13) for day in range(13, calendar.monthrange(1900, month)[1] + 1)
+]
+LEAP_YEARS = [str(year) for year in range(1900, 2100) if calendar.isleap(year)]
 
 _EDGE = r"(?<![\p{L}\p{N}_])"
 _END = r"(?![\p{L}\p{N}_])"
@@ -44,16 +54,25 @@ EMAIL = r"(?<![\p{L}\p{N}._%+\-])[\p{L}\p{N}._%+\-]++@[A-Za-z0-9\-]+(?:\.[A-Za-z
 HEX = r"[0-9a-fA-F]{32,}+"
 ADDRESS = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
 ISO_DATE = r"\d{4}-\d{2}-\d{2}"
-DAY_FIRST_DATE = r"\d{2}/\d{2}/\d{4}"
+SLASH_DATE = r"\d{2}/\d{2}/\d{4}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
-PHONE = r"(?:\+\d{1,3}[ .\-]?)?(?:\(\d{3}\) ?|\d{3}[ .\-])\d{3}[ .\-]\d{4}"
+# Numbers named by these words stay, also with "number", "no." or "id" in between.
+NOT_PHONES = "order|invoice|ticket|account|item|product|tracking|reference|ref|serial|isbn|id"
+_UNNAMED = rf"(?<!(?i:{NOT_PHONES})(?i: number| no\.?| id)?[ :#]{{0,3}})(?<!#)"
+# The usual groups come first, so that a number standing behind is not drawn in.
+PHONE = (
+    r"(?:\+\d{1,3}[ .\-]?)?(?:\(\d{3}\) ?|\d{3}[ .\-])\d{3}[ .\-]\d{4}"
+    r"|\+\d{10,15}|\+\d{1,3}[ .\-]?\d{5}[ .\-]?\d{5}|\+\d{1,3} \d{2} \d{4} \d{4}|\+\d{1,3} \d{4} \d{6}"
+    r"|\+\d(?:[ .\-]?\d){9,14}"
+    rf"|{_UNNAMED}[2-9]\d{{9}}"
+)
 # Numbers in a row, 13 digits or more, up to one that begins an address, a date or an e-mail.
 NUMBERS = r"(?=\d(?:[ \-]?\d){12})\d++(?:[ \-]\d++(?![\p{L}\p{N}_@]|[./]\d{1,3}[./]\d))*+"
 USUAL_CARD = r"^(?:\d{13,19}|\d{4}-\d{4}-\d{4}-\d{4}|\d{4}-\d{6}-\d{4,5})$"
 # In lists of small numbers, one stretch in ten has a valid check digit by chance.
 LOOSE_CARD = r"^\d{3,}(?:-\d{3,})*(?:-\d+)?$"
 MOST_DIGITS = 19
-_OTHERS = rf"{HEX}|{ADDRESS}|{ISO_DATE}|{DAY_FIRST_DATE}|{SOCIAL}|{PHONE}"
+_OTHERS = rf"{HEX}|{ADDRESS}|{ISO_DATE}|{SLASH_DATE}|{SOCIAL}|{PHONE}"
 NO_CARD = rf"{EMAIL}|{_EDGE}(?=[0-9a-fA-F+(])(?:{_OTHERS}){_END}"
 ANY = rf"{EMAIL}|{_EDGE}(?=[0-9a-fA-F+(])(?:{_OTHERS}|{NUMBERS}){_END}"
 
@@ -188,9 +207,19 @@ def _numbers(found: Column, key: str, undo: bool) -> Column:
 
 
 def _phone(found: Column, key: str, undo: bool) -> Column:
+    """Permute the last ten digits; numbers that begin with 0 or 1 stay apart from the others, in every form."""
+
     def replace(digits: Column) -> Column:
         country = F.substr(digits, F.lit(1), F.length(digits) - 10)
-        return _refill(found, F.concat(country, _permute_digits(F.substr(digits, F.length(digits) - 9), 10, key, "phone", undo)))
+        number = F.substr(digits, F.length(digits) - 9).cast("long")
+        low = 2 * 10**9
+        moved = bind(
+            number,
+            lambda n: F.when(n < low, feistel(n, 20_000, 100_000, key, "phone", undo)).otherwise(
+                feistel(n - low, 80_000, 100_000, key, "phone", undo) + low
+            ),
+        )
+        return _refill(found, F.concat(country, F.lpad(moved.cast("string"), 10, "0")))
 
     return bind(_digits(found), replace)
 
@@ -218,6 +247,23 @@ def _date(found: Column, form: str, key: str, undo: bool) -> Column:
     return bind(F.date_diff(parsed, first).cast("long"), replace)
 
 
+def _month_first_date(found: Column, key: str, undo: bool) -> Column:
+    """Permute dates that can't be read day-first among themselves, 29 February only by its year."""
+    days, leap_years = (F.split(F.lit(" ".join(values)), " ") for values in (MONTH_FIRST_DAYS, LEAP_YEARS))
+    day, year = F.substring(found, 1, 5), F.substring(found, 7, 4)
+    n = len(MONTH_FIRST_DAYS)
+    moved = bind(
+        feistel((year.cast("long") - 1900) * n + F.array_position(days, day) - 1, 200, n, key, "month-first", undo),
+        lambda m: F.concat_ws("/", F.get(days, F.pmod(m, F.lit(n)).cast("int")), (F.floor(m / n) + 1900).cast("string")),
+    )
+    leap = feistel(F.array_position(leap_years, year) - 1, 7, len(LEAP_YEARS) // 7, key, "leap-year", undo)
+    return (
+        F.when(F.array_contains(days, day) & year.between("1900", "2099"), moved)
+        .when((day == "02/29") & F.array_contains(leap_years, year), F.concat(F.lit("02/29/"), F.get(leap_years, leap.cast("int"))))
+        .otherwise(found)
+    )
+
+
 def _rebuilt(text: Column, pattern: str, replace: Callable[[Column], Column]) -> Column:
     """``text`` cut at all matches of ``pattern`` once and joined again with the matches replaced."""
     found = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), replace)
@@ -237,7 +283,8 @@ def _other(found: Column, key: str, undo: bool, otherwise: Column | None = None)
         .when(whole(HEX), found if undo else secret)
         .when(whole(ADDRESS), _address(found, key, undo))
         .when(whole(ISO_DATE), _date(found, "yyyy-MM-dd", key, undo))
-        .when(whole(DAY_FIRST_DATE), _date(found, "dd/MM/yyyy", key, undo))
+        .when(whole(SLASH_DATE) & (F.substring(found, 4, 2) <= "12"), _date(found, "dd/MM/yyyy", key, undo))
+        .when(whole(SLASH_DATE), _month_first_date(found, key, undo))
         .when(whole(SOCIAL), social)
         .when(whole(PHONE), _phone(found, key, undo))
         .otherwise(found if otherwise is None else otherwise)

@@ -41,7 +41,7 @@ def texts():
     return [
         base, base, " ".join(near), base.upper(), prose(2, 120) + "\n" + base[:900], None, "", " \t\n", "one two three",
         "a b c d e " * 40, "x" * 3000, prose(3, 20_000), "Éé ñandú ß 漢字 🙂 " * 30, "same line\nsame line\n\nlast",
-    ]
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -197,7 +197,7 @@ def test_pseudonyms_find_cards_beside_other_numbers(spark):
         "4111 1111 1111 1111 123", "4111 1111 1111 1111 05/27", "12 4111 1111 1111 1111", "12 4111111111111111 99",
         "3782 822463 10005 1234", "41111111 11111111 123", "4111-1111-1111-1111 377-555-0271", "7 4111 1111 1111 1111 2024-02-29 5",
         "4111 1111 1111 1111 5500 0000 0000 0004", "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1", "4111 1111 1111 1111 5th",
-    ]
+    ]
     secrets = ["4111111111111111", "378282246310005", "5500000000000004", "3775550271", "20240229"]
     rows = spark.createDataFrame(list(enumerate([*texts, "1 2 3 " * 5000, "1234 " * 3000, "7" * 5000])), "doc_id long, text string").coalesce(1)
     hidden = pseudonyms.replace_personal_data(rows, "key")
@@ -210,6 +210,27 @@ def test_pseudonyms_find_cards_beside_other_numbers(spark):
     assert [back[i] for i in range(len(texts))] == texts
 
 
+def test_pseudonyms_cover_phone_forms_and_month_first_dates(spark):
+    # Made-up numbers and dates.
+    phones = ["+14155550123", "4155550123", "(415) 555-0123", "+1 415 555 0123", "415-555-0123"]
+    hidden_too = [
+        "+919876543210", "+91 98765 43210", "+44 20 7946 0958", "+44 7911 123456", "+4930123456789", "+91-98765-43210 12",
+        "12/31/2024", "02/29/2024", "01/13/1900", "31/12/2024", "phone no. 4155550123", "12 4155550123 99",
+    ]
+    stay = ["order 4155550123", "Order number: 4155550123", "#4155550123", "1700000000", "13/32/2024", "02/29/2023", "12/31/1850"]
+    texts = [*phones, *hidden_too, *stay]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    hidden = pseudonyms.replace_personal_data(rows, "key")
+    new = [r["text"] for r in hidden.orderBy("doc_id").collect()]
+    assert [re.sub(r"\d", "0", t) for t in new] == [re.sub(r"\d", "0", t) for t in texts]
+    assert len({re.sub(r"\D", "", t)[-10:] for t in new[: len(phones)]}) == 1
+    changed = [a != b for a, b in zip(texts, new, strict=True)]
+    assert changed == [True] * len(phones + hidden_too) + [False] * len(stay)
+    assert new[10].endswith(" 12")
+    back = pseudonyms.replace_personal_data(hidden, "key", undo=True).orderBy("doc_id").collect()
+    assert [r["text"] for r in back] == texts
+
+
 def test_raking_meets_all_marginals():
     import pandas as pd
 
