@@ -11,7 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.plans import admission, affinity, analytics, cleaning, history, identity, incremental, pipeline, quality, reports
+from shoplake.functions import strip_text
+from shoplake.plans import (
+    admission,
+    affinity,
+    analytics,
+    cleaning,
+    history,
+    identity,
+    incremental,
+    pipeline,
+    quality,
+    reports,
+    shifts,
+    status_paths,
+    waits,
+)
 from shoplake.schemas import ORDER_COLUMNS
 from shoplake.plans.tables import ShopTables
 from shoplake.session import output_dir
@@ -370,3 +385,21 @@ def readmit_quarantined_orders(spark: SparkSession, source_dir: str) -> DataFram
 def basket_affinity_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ShopTables(spark, source_dir)
     return affinity.basket_affinity(quality.orders_with_read_time(t.raw_orders, t.customers, t.products, t.as_of))
+
+
+def time_to_next_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ShopTables(spark, source_dir)
+    orders = quality.orders_with_read_time(t.raw_orders, t.customers, t.products, t.as_of)
+    return waits.time_to_next_order(orders, t.products)
+
+
+def sales_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ShopTables(spark, source_dir)
+    return shifts.sales_change_points(quality.orders_with_read_time(t.raw_orders, t.customers, t.products, t.as_of))
+
+
+def status_path_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The forecast over statuses without outer white space; a status that only differs there is no change."""
+    t = ShopTables(spark, source_dir)
+    records = history.order_records(t.orders, t.order_feed, t.customers, t.products)
+    return status_paths.status_path_forecast(history.status_history(records.withColumn("status", strip_text("status"))))
