@@ -108,27 +108,27 @@ def fit(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, fr
     if targets is None:
         targets = {}
         for name in DIMENSIONS:
-            top = cells.groupBy(name).agg(F.sum("tokens").alias("tokens")).where(F.col(name).isNotNull())
+            top = cells.groupBy(name).agg(F.sum("tokens").alias("tokens")).where(F.col(name) != OTHER)
             top = top.orderBy(F.desc("tokens"), name).limit(most_named).toPandas()
             if len(top):
                 targets[name] = smoothed_targets(top.set_index(name)["tokens"].astype(float))
-            rest = cells.where(~_named(name, targets.get(name, {}))).agg(F.sum("tokens")).first()[0]
+            rest = cells.where(~_named(F.col(name), targets.get(name, {}))).agg(F.sum("tokens")).first()[0]
             if rest:
                 share = rest / (rest + int(top["tokens"].sum()))
                 targets[name] = {k: v * (1 - share) for k, v in targets.get(name, {}).items()} | {OTHER: share}
-    pooled = cells.select(*[_category(n, targets.get(n, {})).alias(n) for n in DIMENSIONS], "tokens")
+    pooled = cells.select(*[_category(F.col(n), targets.get(n, {})).alias(n) for n in DIMENSIONS], "tokens")
     found = pooled.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).orderBy(*DIMENSIONS).toPandas()
     tokens = found["tokens"].to_numpy(float)
     mass = rake(found, targets)
     return Mixture(found.assign(share=mass, probability=probabilities(tokens, mass, fraction)))
 
 
-def _named(name: str, target: dict[str, float]) -> Column:
-    return F.coalesce(F.col(name).isin([k for k in target if k != OTHER]), F.lit(False))
+def _named(value: Column, target: dict[str, float]) -> Column:
+    return F.coalesce(value.isin([k for k in target if k != OTHER]), F.lit(False))
 
 
-def _category(name: str, target: dict[str, float]) -> Column:
-    return F.when(_named(name, target), F.col(name)).otherwise(F.lit(OTHER))
+def _category(value: Column, target: dict[str, float]) -> Column:
+    return F.when(_named(value, target), value).otherwise(F.lit(OTHER))
 
 
 def mix(
@@ -138,27 +138,32 @@ def mix(
     fraction: float = 0.8,
     seed: int = 11,
 ) -> DataFrame:
-    """The sampled rows of ``documents`` with ``topic``, ``tokens`` and ``probability``.
+    """The sampled rows of ``documents`` with ``_topic``, ``_tokens`` and ``_probability``.
 
-    ``1 / probability`` weights a sampled document back to the whole table.
+    The topic is ``topic`` if given, else the documents' own ``topic`` column,
+    else the form of the text.  ``1 / _probability`` weights a sampled document
+    back to the whole table.  All other columns stay as they are.
     """
-    topic = text_form(F.coalesce(F.col("text"), F.lit(""))) if topic is None else topic
-    described = documents.withColumns({"topic": topic, "tokens": token_count(F.col("text"))})
-    cells = described.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens"))
+    if topic is None:
+        own = "topic" in documents.columns
+        topic = F.col("topic").cast("string") if own else text_form(F.coalesce(F.col("text"), F.lit("")))
+    described = documents.withColumns({"_topic": topic, "_tokens": token_count(F.col("text"))})
+    dimensions = {"source": F.col("source"), "lang": F.col("lang"), "topic": F.col("_topic")}
+    cells = described.select(*[c.alias(n) for n, c in dimensions.items()], "_tokens")
+    cells = cells.groupBy(*DIMENSIONS).agg(F.sum("_tokens").alias("tokens"))
     spark = documents.sparkSession
     mixture = fit(cells.checkpoint(), targets, fraction).cells
     if not len(mixture):
-        return described.withColumn("probability", F.lit(1.0))
+        return described.withColumn("_probability", F.lit(1.0))
     names = {n: {v: 1.0 for v in mixture[n].unique()} for n in DIMENSIONS}
     table = spark.createDataFrame(
-        mixture[[*DIMENSIONS, "probability"]].rename(columns={n: f"_{n}" for n in DIMENSIONS}),
-        ", ".join(f"_{n} string" for n in DIMENSIONS) + ", probability double",
+        mixture[[*DIMENSIONS, "probability"]].rename(columns={n: f"_cell_{n}" for n in DIMENSIONS}),
+        ", ".join(f"_cell_{n} string" for n in DIMENSIONS) + ", _probability double",
     )
-    same = [_category(n, names[n]) == F.col(f"_{n}") for n in DIMENSIONS]
+    same = [_category(c, names[n]) == F.col(f"_cell_{n}") for n, c in dimensions.items()]
     chance = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     return (
-        described.drop("probability")
-        .join(F.broadcast(table), same[0] & same[1] & same[2])
-        .where(chance < F.col("probability"))
-        .drop(*[f"_{n}" for n in DIMENSIONS])
+        described.join(F.broadcast(table), same[0] & same[1] & same[2])
+        .where(chance < F.col("_probability"))
+        .drop(*[f"_cell_{n}" for n in DIMENSIONS])
     )

@@ -93,7 +93,12 @@ def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str = "ro
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents sampled so that sources, languages and text forms meet smoothed target shares."""
     return mixing.mix(read_documents(spark, source_dir)).select(
-        "doc_id", "source", "lang", "topic", "tokens", "probability"
+        "doc_id",
+        "source",
+        "lang",
+        F.col("_topic").alias("topic"),
+        F.col("_tokens").alias("tokens"),
+        F.col("_probability").alias("probability"),
     )
 
 

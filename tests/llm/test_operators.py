@@ -249,6 +249,24 @@ def test_mixing_keeps_null_categories(documents):
     assert everything.count() == documents.count()
 
 
+def test_mixing_uses_the_own_topic_and_keeps_clashing_columns(spark):
+    rows = [(i, "some words", "web", "en", "sport" if i % 4 else "news", "kept", 7) for i in range(400)]
+    rows += [(1000 + i, "some words", "other", "en", None, None, None) for i in range(100)]
+    columns = "doc_id long, text string, source string, lang string, topic string, tokens string, probability int"
+    frame = spark.createDataFrame(rows, columns)
+    mixed = mixing.mix(frame, fraction=0.5)
+    assert mixed.columns == [*frame.columns, "_topic", "_tokens", "_probability"]
+    found = mixed.toPandas()
+    assert mixed.select(*frame.columns).exceptAll(frame).isEmpty()
+    assert (found["_topic"].dropna() == found["topic"].dropna()).all()
+    chance = found.groupby(found["topic"].fillna("none"))["_probability"].first()
+    assert chance["news"] > chance["sport"]
+    # A source called "other" shares its target with unnamed sources and is counted once.
+    cells = frame.groupBy("source", "lang", "topic").count().withColumnRenamed("count", "tokens")
+    share = mixing.fit(cells).cells.groupby("source")["share"].sum()
+    assert share["other"] / share.sum() == pytest.approx(0.2)
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark, texts):
     from pyspark.sql import functions as F
 
