@@ -17,12 +17,14 @@ from shoplake.plans import (
     affinity,
     analytics,
     cleaning,
+    double_signups,
     history,
     identity,
     incremental,
     pipeline,
     quality,
     reports,
+    sequences,
     shifts,
     status_paths,
     waits,
@@ -403,3 +405,13 @@ def status_path_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ShopTables(spark, source_dir)
     records = history.order_records(t.orders, t.order_feed, t.customers, t.products)
     return status_paths.status_path_forecast(history.status_history(records.withColumn("status", strip_text("status"))))
+
+
+def fuzzy_customer_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return double_signups.fuzzy_customer_matches(ShopTables(spark, source_dir).customers)
+
+
+def frequent_purchase_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ShopTables(spark, source_dir)
+    orders = quality.orders_with_read_time(t.raw_orders, t.customers, t.products, t.as_of)
+    return sequences.frequent_purchase_sequences(orders, t.products)
