@@ -23,6 +23,7 @@ from shoplake.plans import (
     incremental,
     pipeline,
     quality,
+    recommend,
     reports,
     sequences,
     shifts,
@@ -415,3 +416,7 @@ def frequent_purchase_sequences(spark: SparkSession, source_dir: str) -> DataFra
     t = ShopTables(spark, source_dir)
     orders = quality.orders_with_read_time(t.raw_orders, t.customers, t.products, t.as_of)
     return sequences.frequent_purchase_sequences(orders, t.products)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recommend.product_recommendations(ShopTables(spark, source_dir).orders)
