@@ -19,16 +19,19 @@ from shoplake.streaming.feed import FEED_ORDER_COLUMNS, FeedSource, Trigger
 
 
 class _Dimensions:
-    """Clean customers and products, materialised once for the whole stream.
+    """What the feed jobs need of clean customers and products, materialised once for the whole stream.
 
     A stream-static join re-evaluates the static side in every micro-batch;
     checkpointing the clean dimensions first means each batch reads stored
     tables instead of re-running the dimension cleaning.
+
+    Both grow with the shop, so they are joined by shuffling: a broadcast would
+    pass them through the driver again in every micro-batch.
     """
 
     def __init__(self, tables: ShopTables):
-        self.customers = tables.customers.checkpoint()
-        self.products = tables.products.checkpoint()
+        self.customers = tables.customers.select("customer_id").distinct().checkpoint().hint("merge")
+        self.products = tables.products.select("product_id", "price", "stock_quantity").checkpoint().hint("merge")
 
 
 def _setup(spark: SparkSession, source_dir: str, work_dir: str | None, job: str):

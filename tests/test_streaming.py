@@ -40,6 +40,13 @@ def test_stream_orders_restart_matches_batch(spark, data_dir, scratch):
     assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
 
 
+def test_clean_tables_do_not_pass_through_the_driver_in_every_micro_batch(spark, data_dir):
+    known = jobs._Dimensions(ShopTables(spark, data_dir))
+    order_feed = read_raw_table(spark, data_dir, "order_feed")
+    for rows in (feed.clean_feed(order_feed, known.customers, known.products), *feed.split_feed(order_feed, known.customers, known.products)):
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stream_dedup_and_kpi_match_batch(spark, data_dir, scratch):
     all_rows = read_raw_table(spark, data_dir, "order_feed")
     cut = all_rows.agg(F.percentile_approx("feed_offset", 0.5)).first()[0]
