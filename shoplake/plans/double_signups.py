@@ -10,8 +10,8 @@ from shoplake.session import shared_dir
 
 # One edit is allowed for every so many characters of the longer text.
 CHARS_PER_EDIT = 5
-# Names below this length are found through shortened forms, all from
-# LONG - LONG / CHARS_PER_EDIT characters on through hashed letter pairs.
+# Names below this length are found through shortened forms, pairs with a longer
+# one through hashed letter pairs.
 LONG = 20
 BANDS = 40
 
@@ -63,27 +63,34 @@ def _hashed_pairs(name: Column) -> Column:
     return F.flatten(F.transform(F.array(pairs), keys))
 
 
-def similar_names(names: DataFrame) -> DataFrame:
-    """``name_a, name_b, name_edits`` of all different ``name`` values that are alike, each pair once.
+def _sharing_a_key(keyed: DataFrame) -> DataFrame:
+    """Every two different names with a common ``key`` whose lengths allow them to be alike, as columns ``_a`` and ``_b``.
 
-    Names under 20 characters are never missed.  Of longer ones, pairs with the
-    most edits allowed are found with a chance of about 96 %, and closer pairs
-    nearly always.
+    The keys outgrow the names many times over, so they are never broadcast.
+    """
+    a, b = (keyed.select("key", *[F.col(c).alias(f"{c}_{side}") for c in keyed.columns if c != "key"]) for side in "ab")
+    lengths_fit = F.abs(F.col("length_a") - F.col("length_b")) * CHARS_PER_EDIT <= F.greatest("length_a", "length_b")
+    return a.join(b.hint("merge"), "key").where((F.col("id_a") < F.col("id_b")) & lengths_fit)
+
+
+def similar_short_names(names: DataFrame) -> DataFrame:
+    """``id_a, id_b, name_edits`` of all names under 20 characters that are alike, each pair once; none is missed."""
+    keyed = _shortened(names.where(F.col("length") < LONG)).select("id", "name", "length", F.explode(F.array_distinct("keys")).alias("key"))
+    edits = F.levenshtein("name_a", "name_b")
+    alike = _sharing_a_key(keyed.checkpoint()).where(_may_differ(F.col("name_a"), F.col("name_b"), edits))
+    return alike.select("id_a", "id_b", edits.alias("name_edits")).distinct()
+
+
+def likely_long_names(names: DataFrame) -> DataFrame:
+    """``id_a, id_b`` of names that may be alike, the longer one of 20 characters or more, each pair once.
+
+    Pairs with the most edits allowed are found with a chance of about 96 %,
+    and closer pairs nearly always.  The texts are not compared yet: they can
+    be very long, and e-mails and phones rule out most pairs much sooner.
     """
     reach = LONG - LONG // CHARS_PER_EDIT
-    long_keys = F.when(F.length("name") >= reach, _hashed_pairs(F.col("name"))).otherwise(F.slice("keys", 1, 0))
-    keyed = _shortened(names.where("name != ''").distinct()).select("name", F.explode(F.array_distinct(F.concat("keys", long_keys))).alias("key"))
-    keyed = keyed.checkpoint()
-    a, b = (keyed.select(F.col("name").alias(f"name_{side}"), "key") for side in "ab")
-    lengths_fit = _may_differ(F.col("name_a"), F.col("name_b"), F.abs(F.length("name_a") - F.length("name_b")))
-    return (
-        a.join(b, "key")
-        .where((F.col("name_a") < F.col("name_b")) & lengths_fit)
-        .select("name_a", "name_b")
-        .distinct()
-        .withColumn("name_edits", F.levenshtein("name_a", "name_b"))
-        .where(_may_differ(F.col("name_a"), F.col("name_b"), F.col("name_edits")))
-    )
+    keyed = names.where(F.col("length") >= reach).select("id", "length", F.explode(F.array_distinct(_hashed_pairs(F.col("name")))).alias("key"))
+    return _sharing_a_key(keyed.checkpoint()).where(F.greatest("length_a", "length_b") >= LONG).select("id_a", "id_b").distinct()
 
 
 def fuzzy_customer_matches(customers: DataFrame) -> DataFrame:
@@ -95,20 +102,34 @@ def fuzzy_customer_matches(customers: DataFrame) -> DataFrame:
 
     Different names are compared only once, however many customers bear them.
     """
-    shared_dir(customers.sparkSession)
+    spark = customers.sparkSession
+    shared_dir(spark)
     name = F.regexp_replace(F.lower("name"), f"{WHITE_SPACE}+", " ")
     rows = customers.select("load_seq", name.alias("name"), "email", "phone").where("name != ''").checkpoint()
-    shared = rows.groupBy("name").count().where("count > 1")
-    same = shared.select(F.col("name").alias("name_a"), F.col("name").alias("name_b"), F.lit(0).alias("name_edits"))
-    pairs = similar_names(rows.select("name")).unionByName(same)
-    for side in "ab":
-        pairs = pairs.join(rows.select(*[F.col(c).alias(f"{c}_{side}") for c in rows.columns]), f"name_{side}")
+    # Names are small but take long to compare, so they are spread over all tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names = rows.groupBy("name").agg(F.min("load_seq").alias("id"), F.count(F.lit(1)).alias("bearers"))
+    names = names.withColumn("length", F.length("name")).repartition(tasks, "id").checkpoint()
+    bearers = rows.join(names.select("name", "id").hint("merge"), "name").drop("name").checkpoint()
     email_edits = F.levenshtein("email_a", "email_b")
     emails_alike = (F.col("email_a") != "") & (F.col("email_b") != "") & _may_differ(F.col("email_a"), F.col("email_b"), email_edits)
     same_phone = F.coalesce(F.col("phone_a") == F.col("phone_b"), F.lit(False))
+
+    def reached_alike(pairs: DataFrame) -> DataFrame:
+        """The customers behind pairs of names, if their e-mails are alike or phones equal."""
+        for side in "ab":
+            pairs = pairs.join(bearers.select(*[F.col(c).alias(f"{c}_{side}") for c in bearers.columns]).hint("merge"), f"id_{side}")
+        return pairs.where((F.col("id_a") != F.col("id_b")) | (F.col("load_seq_a") < F.col("load_seq_b"))).where(same_phone | emails_alike)
+
+    same = names.where("bearers > 1").select(F.col("id").alias("id_a"), F.col("id").alias("id_b"), F.lit(0).alias("name_edits"))
+    long = reached_alike(likely_long_names(names))
+    for side in "ab":
+        long = long.join(names.select(F.col("id").alias(f"id_{side}"), F.col("name").alias(f"name_{side}")).hint("merge"), f"id_{side}")
+    long = long.withColumn("name_edits", F.levenshtein("name_a", "name_b"))
+    long = long.where(_may_differ(F.col("name_a"), F.col("name_b"), F.col("name_edits"))).drop("name_a", "name_b")
     return (
-        pairs.where((F.col("name_a") != F.col("name_b")) | (F.col("load_seq_a") < F.col("load_seq_b")))
-        .where(same_phone | emails_alike)
+        reached_alike(similar_short_names(names).unionByName(same))
+        .unionByName(long)
         .select(
             F.least("load_seq_a", "load_seq_b").alias("load_seq_a"),
             F.greatest("load_seq_a", "load_seq_b").alias("load_seq_b"),

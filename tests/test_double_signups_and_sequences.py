@@ -54,6 +54,13 @@ def test_double_signups_equal_brute_force(spark):
     assert len(short) > 60 and short <= set(found) and len(found) >= 0.95 * len(expected)
 
 
+def test_names_are_compared_without_passing_through_the_driver(spark):
+    # Invented people.
+    people = [(i, f"ann lee {i}", f"ann{i}@example.org", "5") for i in range(40)]
+    found = double_signups.fuzzy_customer_matches(spark.createDataFrame(people, "load_seq long, name string, email string, phone string"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def contains(history, pattern):
     rest = iter(history)
     return all(c in rest for c in pattern)
