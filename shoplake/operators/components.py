@@ -1,17 +1,22 @@
 """Connected components of rows linked through shared keys.
 
-Rows and keys form a bipartite graph: a row is joined to each of its non-null
-keys.  Every row starts labelled with its own order value; each round sends
-the smallest label of each key's rows to the key, then the smallest label of
-each row's keys back to the row.  Labels only decrease, so the loop stops
-when a round changes nothing, and each row ends with the smallest order value
-of its component.
-
-Each round is a pair of joins and grouped minimums, which Spark pre-aggregates
+A key that only one row has links nothing and is left out first, so most rows
+of a typical table take no part in the rounds.  Every other key is named by the
+smallest order value of its rows, its hub.
+
+Every row starts labelled with its own order value; each round sends the
+smallest label of each hub's rows to the hub, then the smallest label of each
+row's hubs back to the row, and then takes over the label of the row that the
+label names, so that long chains need few rounds.  Labels only decrease, so the
+loop stops when a round changes nothing, and each row ends with the smallest
+order value of its component.
+
+Each round is made of joins and grouped minimums, which Spark pre-aggregates
 per task, so a key shared by a large share of the rows moves one partial
 minimum per task.  Labels are checkpointed to the session's checkpoint folder
 every round, which keeps the plan short and lets a lost executor be replaced
-without replaying earlier rounds.
+without replaying earlier rounds.  Links and labels grow with the rows, so they
+are joined by shuffling and never broadcast through the driver.
 """
 
 from __future__ import annotations
@@ -35,29 +40,25 @@ def connected_components(rows: DataFrame, id_col: str, key_cols: list[str]) -> D
             for i, c in enumerate(key_cols)
         ]
     )
-    edges = (
-        rows.select(F.col(id_col).alias("node"), F.explode(keys).alias("key"))
-        .where(F.col("key").isNotNull())
-        .checkpoint()
-    )
-    labels = rows.select(F.col(id_col).alias("node"), F.col(id_col).alias("label")).checkpoint()
+    edges = rows.select(F.col(id_col).alias("node"), F.explode(keys).alias("key")).where("key is not null and node is not null")
+    shared = edges.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
+    links = edges.join(shared.hint("merge"), "key").select("node", "hub").distinct().checkpoint()
+    labels = links.select("node", F.col("node").alias("label")).distinct().checkpoint()
     while True:
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_label, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
+        hub_label = links.join(labels.hint("merge"), "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
+        offered = links.join(hub_label.hint("merge"), "hub").groupBy("node").agg(F.min("hub_label").alias("offer"))
+        further = labels.select(F.col("node").alias("offer"), F.col("label").alias("further"))
         updated = (
-            labels.join(offered, "node", "left")
-            .select(
-                "node",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
-            )
+            labels.join(offered.hint("merge"), "node")
+            .join(further.hint("merge"), "offer")
+            .select("node", F.col("further").alias("label"), (F.col("further") < F.col("label")).alias("changed"))
             .checkpoint()
         )
-        changed = updated.where("changed").limit(1).count()
         labels = updated.select("node", "label")
-        if changed == 0:
+        if updated.where("changed").isEmpty():
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
+    found = rows.select(F.col(id_col).alias("node")).join(labels.hint("merge"), "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+    sizes = found.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    return found.join(sizes.hint("merge"), "label").select(
         F.col("node").alias(id_col), F.col("label").alias("component"), "component_size"
     )

@@ -1,5 +1,6 @@
 """Operators checked against brute-force versions on small made-up rows."""
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import keep_first
 from shoplake.operators.components import connected_components
 from shoplake.operators.sketches import heavy_hitters
+from shoplake.session import shared_dir
 
 
 def test_keep_first_null_keys_form_one_group(spark):
@@ -43,6 +45,17 @@ def test_connected_components_match_union_find(spark):
     assert got == {x: (roots[x], sizes[roots[x]]) for x in parent}
 
 
+def test_a_long_chain_of_links_takes_few_rounds(spark):
+    shared_dir(spark)
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    # Row i shares one key with the row before and another with the row after.
+    rows = spark.range(100).selectExpr("id", "cast((id + 1) div 2 as string) as a", "cast(id div 2 as string) as b")
+    before = len(os.listdir(folder))
+    got = connected_components(rows, "id", ["a", "b"]).collect()
+    assert {(r.component, r.component_size) for r in got} == {(0, 100)} and len(got) == 100
+    assert len(os.listdir(folder)) - before < 15
+
+
 def test_heavy_hitters_bounds(spark):
     # Made-up skewed values: one value holds a third of the rows.
     values = [1] * 3000 + [2] * 400 + [3] * 120 + list(range(10, 5490))
