@@ -24,6 +24,14 @@ def test_waits_count_customers_who_have_not_returned(spark):
     assert [r.still_away for r in sorted(found)] == pytest.approx([e[4] for e in expected])
 
 
+def test_waits_work_out_their_orders_once(spark):
+    orders = spark.range(9).selectExpr("id as load_seq", "id % 3 as customer_id", "1L as product_id", "timestamp_seconds(id * 90000) as order_timestamp")
+    products = spark.createDataFrame([(1, "A")], "product_id long, category string")
+    found = waits.time_to_next_order(orders, products)
+    assert "Range (" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() > 0
+
+
 def test_waits_match_sql(spark, data_dir):
     assert_same(jobs.time_to_next_order(spark, data_dir), duckdb_over(data_dir), waits.TIME_TO_NEXT_ORDER_SQL)
 
@@ -54,6 +62,14 @@ def test_boundaries_equal_brute_force():
     assert found > 50
 
 
+def test_series_solved_together_are_divided_as_if_alone():
+    rng = np.random.default_rng(3)
+    series = [np.concatenate((rng.poisson(1, n), rng.poisson(level, n))) for n in (1, 3, 4, 9, 20) for level in (0, 1, 9)]
+    together = shifts.boundaries_of_all(series, 3)
+    assert together == [shifts.boundaries(counts, 3) for counts in series]
+    assert any(together)
+
+
 def test_planted_shift_is_found(spark):
     start = dt.datetime(2025, 1, 1, 9)
     rows = [(1, 7, start + dt.timedelta(days=d), 0) for d in range(60) for _ in range(2 if d < 30 else 9)]
