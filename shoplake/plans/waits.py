@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from shoplake.plans import sqltext as q
 from shoplake.plans.cleaning import CLEAN_TABLES_SQL
+from shoplake.session import shared_dir
 
 
 def time_to_next_order(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -21,6 +22,9 @@ def time_to_next_order(orders: DataFrame, products: DataFrame) -> DataFrame:
     what is sorted for the guest account.  All other orders ended on day 0 and
     are only counted.
     """
+    shared_dir(orders.sparkSession)
+    # Read three times below, but cleaned only once.
+    orders = orders.select("customer_id", "product_id", "order_timestamp", "load_seq").checkpoint()
     day = F.unix_date(F.to_date("order_timestamp"))
     last_orders = orders.groupBy("customer_id", day.alias("day")).agg(
         F.max_by("product_id", F.struct("order_timestamp", "load_seq")).alias("product_id")
