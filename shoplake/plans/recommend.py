@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,33 +25,97 @@ def _numbered(rows: DataFrame, key: str, number: str) -> DataFrame:
     )
 
 
-def best_offers(bought: DataFrame, factors: int, top: int) -> DataFrame:
+class _Offers:
+    """The best ``top`` products found so far for some customers, as products are looked through."""
+
+    def __init__(self, customers: pd.DataFrame, top: int):
+        self.ids = customers["id"].to_numpy()
+        self.tastes = np.stack(customers["features"].to_numpy()).astype(np.float32)
+        self.reach = np.linalg.norm(self.tastes, axis=1) * 1.0001  # a little more, for rounding
+        had = [np.asarray(products, np.int64) | row << 32 for row, products in enumerate(customers["had"])]
+        self.had = np.sort(np.concatenate(had))
+        self.scores = np.full((len(self.ids), top), -np.inf, np.float32)
+        self.products = np.full((len(self.ids), top), -1, np.int64)
+
+    def look_through(self, products: np.ndarray, features: np.ndarray, length: float) -> None:
+        """Offer ``products``, whose ``features`` are at most ``length`` long, to all who may like one better than what they have."""
+        for start in range(0, len(self.ids), 1024):
+            least = self.scores[start : start + 1024, -1]
+            rows = start + np.flatnonzero(self.reach[start : start + 1024] * length >= least)
+            if len(rows):
+                scores = self.tastes[rows] @ features.T
+                row, column = np.nonzero(scores > self.scores[rows, -1:])
+                self._keep_best(rows[row], products[column], scores[row, column])
+
+    def _keep_best(self, rows: np.ndarray, products: np.ndarray, scores: np.ndarray) -> None:
+        bought = rows << 32 | products
+        new = self.had[np.minimum(np.searchsorted(self.had, bought), len(self.had) - 1)] != bought
+        changed, top = np.unique(rows[new]), self.scores.shape[1]
+        rows = np.concatenate([np.repeat(changed, top), rows[new]])
+        products = np.concatenate([self.products[changed].ravel(), products[new]])
+        scores = np.concatenate([self.scores[changed].ravel(), scores[new]])
+        order = np.lexsort((products, -scores, rows))
+        first = np.searchsorted(rows[order], changed)
+        best = order[first[:, None] + np.arange(top)]
+        self.products[changed], self.scores[changed] = products[best], scores[best]
+
+    def table(self) -> pd.DataFrame:
+        row, place = np.nonzero(self.products >= 0)
+        found = {"customer": self.ids[row], "place": place + 1, "product": self.products[row, place], "score": self.scores[row, place]}
+        return pd.DataFrame(found)
+
+
+def _serve(top: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Best offers of one group: its customers come first, then all products, those with the longest features first."""
+
+    def serve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        customers, offers, step = [], None, 64
+        for batch in batches:
+            is_customer = np.isinf(batch["length"])
+            customers.append(batch[is_customer])
+            products = batch[~is_customer]
+            if products.empty:
+                continue
+            offers = offers or _Offers(pd.concat(customers), top)
+            ids, lengths = products["id"].to_numpy(np.int64), products["length"].to_numpy()
+            features = np.stack(products["features"].to_numpy()).astype(np.float32)
+            start = 0
+            while start < len(ids):
+                offers.look_through(ids[start : start + step], features[start : start + step], lengths[start])
+                start, step = start + step, min(2 * step, 4096)
+        if offers:
+            yield offers.table()
+
+    return serve
+
+
+def best_offers(bought: DataFrame, factors: int, top: int, group: int = 1 << 16) -> DataFrame:
     """``customer, place, product, score`` of the ``top`` products each customer has not bought, from ``customer, product, orders``.
 
     Factors of customers and products are learned by alternating least squares.
-    A customer who bought ``n`` products is given the best ``top + n`` of the
-    catalogue, less those bought.  Customers are served in groups by the power
-    of two above ``n``, so the few who bought nearly everything do not lengthen
-    the lists of all others.
+    Customers are served in groups of ``group``.  The catalogue streams past
+    each group, and only a customer's best offers are kept.  A score is at most
+    the product of both factors' lengths, so with the longest products first,
+    a customer is done when no later product can reach the offers at hand.
     """
     model = ALS(
         rank=factors, regParam=0.1, alpha=1.0, implicitPrefs=True, seed=17, userCol="customer", itemCol="product", ratingCol="orders"
     ).fit(bought)
-    size = F.ceil(F.log2(F.count(F.lit(1)))).cast("int")
-    sizes = bought.groupBy("customer").agg(size.alias("size")).checkpoint()
-    lists = [
-        model.recommendForUserSubset(sizes.where(F.col("size") == r["size"]), top + 2 ** r["size"])
-        for r in sizes.select("size").distinct().orderBy("size").collect()  # at most 31 sizes
-    ]
-    best = Window.partitionBy("customer").orderBy(F.desc("score"), "product")
-    return (
-        reduce(DataFrame.union, lists)
-        .select("customer", F.inline("recommendations"))
-        .withColumnRenamed("rating", "score")
-        .join(bought, ["customer", "product"], "left_anti")
-        .withColumn("place", F.row_number().over(best))
-        .where(F.col("place") <= top)
+    groups = bought.agg(F.max("customer")).first()[0] // group + 1
+    had = bought.groupBy("customer").agg(F.collect_list("product").alias("had"))
+    customers = model.userFactors.join(had, F.col("id") == F.col("customer")).select(
+        F.floor(F.col("id") / group).cast("int").alias("group"), F.lit(float("inf")).alias("length"), "id", "features", "had"
+    )
+    squares = F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    products = model.itemFactors.select(
+        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
+        F.sqrt(squares).alias("length"),
+        "id",
+        "features",
+        F.array().cast("array<int>").alias("had"),
     )
+    served = customers.unionByName(products).repartitionById(groups, "group").sortWithinPartitions(F.desc("length"), "id")
+    return served.mapInPandas(_serve(top), "customer int, place int, product int, score float")
 
 
 def held_out_hits(bought: DataFrame, choices: tuple[int, ...], top: int) -> dict[int, int]:

@@ -3,6 +3,9 @@
 import collections
 import random
 
+import numpy as np
+import pandas as pd
+
 from shoplake.plans import recommend
 
 ORDERS = "customer_id long, product_id long"
@@ -37,3 +40,21 @@ def test_without_tastes_the_best_sellers_are_offered(spark):
 
 def test_no_orders_give_no_offers(spark):
     assert recommend.product_recommendations(spark.createDataFrame([], ORDERS)).collect() == []
+
+
+def test_offers_equal_a_comparison_with_every_product():
+    rng = np.random.default_rng(4)
+    tastes, features = rng.normal(size=(1500, 4)), rng.normal(size=(700, 4)) * rng.random((700, 1))
+    had = [rng.choice(700, 698 if c == 7 else 5, replace=False) for c in range(1500)]
+    length = np.linalg.norm(features, axis=1)
+    order = np.argsort(-length)
+    customers = pd.DataFrame({"length": np.inf, "id": range(1500), "features": list(tastes), "had": had})
+    products = pd.DataFrame({"length": length[order], "id": order, "features": list(features[order]), "had": [[]] * 700})
+    rows = pd.concat([customers, products])
+    found = pd.concat(recommend._serve(3)(rows[i : i + 400] for i in range(0, len(rows), 400)))
+    scores = tastes @ features.T
+    for c, products in enumerate(had):
+        scores[c, products] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :3]
+    expected = [(c, place + 1, p) for c in range(1500) for place, p in enumerate(best[c]) if scores[c, p] > -np.inf]
+    assert sorted(zip(found["customer"], found["place"], found["product"])) == expected
