@@ -28,3 +28,15 @@ def test_written_csv_reads_back_unchanged(spark, scratch):
     assert sorted(map(tuple, read_csv(spark, f"{scratch}/out", df.schema).collect())) == rows
     append_csv(df, f"{scratch}/out")
     assert read_csv(spark, f"{scratch}/out", df.schema).count() == 2 * len(rows)
+
+
+def test_matching_headers_does_not_move_the_rows_of_csv_exports(spark, scratch):
+    rows = spark.createDataFrame([("1", "Asha"), ("2", "Ravi")], "customer_id string, name string")
+    rows.write.option("header", True).csv(f"{scratch}/customers")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = read_raw_csv(spark, f"{scratch}/customers", ("customer_id", "name"))
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.name for r in found.collect()) == ["Asha", "Ravi"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
