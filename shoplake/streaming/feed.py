@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake import schemas
 from shoplake.functions import coerce_int
 from shoplake.plans import cleaning
-from shoplake.session import prepare_session
+from shoplake.session import prepare_session, shared_dir
 
 FEED_ORDER_COLUMNS = ("feed_offset", "arrival_ts", *[c for c in schemas.ORDER_COLUMNS if c != "load_seq"])
 
@@ -287,14 +287,17 @@ def stream_stockouts(
 
     The units ordered so far lie beside the output, one row per product.  They
     are kept for the last two micro-batches, so a replayed one starts from the
-    same totals and replaces what it wrote.
+    same totals and replaces what it wrote.  A micro-batch's new orders are
+    checkpointed, since both results read them several times and each reading
+    would otherwise go through the state of all order ids again.
     """
+    shared_dir(spark)  # checkpoints need it
     append = _epoch_writer(output_dir)
     keep = _partition_writer(totals_dir, "turn")
 
     def write(orders: DataFrame, epoch: int) -> None:
         session = orders.sparkSession
-        orders = orders.select("product_id", "feed_offset", "arrival_ts", "quantity").persist()
+        orders = orders.select("product_id", "feed_offset", "arrival_ts", "quantity").checkpoint()
         stock = products.select("product_id", "stock_quantity")
         if epoch > 0:
             kept = session.read.schema(_TOTALS).parquet(totals_dir).where(F.col("turn") == (epoch - 1) % 2)
@@ -319,7 +322,6 @@ def stream_stockouts(
         )
         keep(totals, epoch)
         out.unpersist()
-        orders.unpersist()
 
     return _run_on_new_orders(spark, source, customers, products, checkpoint_dir, trigger, write)
 

@@ -84,3 +84,11 @@ def test_orders_of_a_file_that_lands_late_are_kept(spark, scratch, shop):
     batches = [[record(10, "a", 1, 5, 1, "10:00:00")], [record(5, "c", 1, 5, 1, "10:00:00"), record(6, "a", 1, 5, 1, "10:00:00")]]
     kept = play(spark, scratch, "late", feed.stream_dedup_orders, batches, shop).collect()
     assert sorted((r.order_id, r.feed_offset) for r in kept) == [("a", 10), ("c", 5)]
+
+
+def test_stock_watch_finds_new_orders_once_per_micro_batch(spark, scratch, shop):
+    land(spark, spark.createDataFrame([record(i, f"o{i}", 1, 5, 1, "10:00:00") for i in range(6)], ORDER_FEED), scratch, "a")
+    folders = [f"{scratch}/{f}" for f in ("out", "totals", "checkpoint")]
+    query = feed.stream_stockouts(spark, feed.FeedSource(f"{scratch}/feed"), *shop, *folders)
+    updated = [state["numRowsUpdated"] for batch in query.recentProgress for state in batch["stateOperators"]]
+    assert sum(updated) == 6
