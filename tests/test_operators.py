@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import keep_first
 from shoplake.operators.components import connected_components
 from shoplake.operators.sketches import heavy_hitters
-from shoplake.session import shared_dir
+from shoplake.session import prepare_session, shared_dir
 
 
 def test_keep_first_null_keys_form_one_group(spark):
@@ -71,3 +71,8 @@ def test_heavy_hitters_bounds(spark):
     for v, est in got.items():
         assert exact[v] - 0.001 * n <= est <= exact[v]
     assert df.select(F.count("*")).first()[0] == n
+
+
+def test_keys_with_many_rows_are_split_from_the_size_of_a_usual_task(spark):
+    prepare_session(spark)
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes") == "64m"
