@@ -63,18 +63,21 @@ class AdmissionStore:
         """
         incoming = [rows for rows in (new_orders, self.waiting(load - 1) if load > 1 else None) if rows is not None]
         incoming = incoming[0] if len(incoming) == 1 else incoming[0].unionByName(incoming[1])
-        known = cleaning.price_orders(cleaning.parse_orders(incoming, as_of_literal(as_of)), customers, products)
+        known = cleaning.known_orders(incoming, as_of_literal(as_of), customers, products)
         first = keep_first(known, ["order_id"]).select(*schemas.ORDER_COLUMNS)
         stored = self.orders(load - 1)
-        if stored is None:
-            replaced = first.select(schemas.LOAD_SEQ).where(F.lit(False))
-        else:
+        if stored is not None:
             held = stored.select("order_id", F.col(schemas.LOAD_SEQ).alias("stored_seq"))
             first = first.join(held, "order_id", "left").where(
                 F.col("stored_seq").isNull() | (F.col(schemas.LOAD_SEQ) < F.col("stored_seq"))
             )
-            replaced = first.where("stored_seq is not null").select(F.col("stored_seq").alias(schemas.LOAD_SEQ))
         self._write(first.select(*schemas.ORDER_COLUMNS), "orders", load)
+        # Read back, so that the incoming rows are not cleaned a second time.
+        admitted = self._read("orders", load)
+        if stored is None:
+            replaced = admitted.select(schemas.LOAD_SEQ).where(F.lit(False))
+        else:
+            replaced = stored.join(admitted.select("order_id"), "order_id", "left_semi").select(schemas.LOAD_SEQ)
         self._write(replaced, "replaced", load)
         self._write(incoming.join(known.select(schemas.LOAD_SEQ), schemas.LOAD_SEQ, "left_anti"), "waiting", load)
         return self.orders(load)

@@ -84,3 +84,11 @@ def test_all_keys_known_at_once_equals_the_batch_cleaner(spark, data_dir, scratc
     table = admission.AdmissionStore(spark, f"{scratch}/orders").admit(1, t.raw_orders, t.customers, t.products)
     orders = cleaning.clean_orders(t.raw_orders, t.customers, t.products)
     assert table.drop("admitted_in").exceptAll(orders).isEmpty() and table.count() == orders.count()
+
+
+def test_orders_with_unknown_keys_are_not_read_further(spark, data_dir):
+    t = ShopTables(spark, data_dir)
+    known = cleaning.known_orders(t.raw_orders, cleaning.as_of_literal(), t.customers.checkpoint(), t.products.checkpoint())
+    plan = known._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Join", 1)
+    assert "regexp_extract_all" in above and "regexp_extract_all" not in below
