@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,12 +46,23 @@ def run_cleaning(tables: ShopTables, output_dir: str) -> dict[str, DataFrame]:
     customers = store("customers", tables.customers)
     products = store("products", tables.products)
     orders = store("orders", clean_orders(tables.raw_orders, customers, products, tables.as_of))
+    # The text of the stored orders is parsed once: one row per product serves both summaries.
+    sold = (
+        orders.groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_value").alias("order_value"))
+        .persist(StorageLevel.DISK_ONLY)
+    )
+    try:
+        row_counts = store("table_row_counts", reports.table_row_counts(customers, products, sold, "orders"))
+        top_products = store("top_products", reports.top_products_named(sold, products))
+    finally:
+        sold.unpersist()
     return {
         "customers": customers,
         "products": products,
         "orders": orders,
-        "table_row_counts": store("table_row_counts", reports.table_row_counts(customers, products, orders)),
-        "top_products": store("top_products", reports.top_products_named(orders, products)),
+        "table_row_counts": row_counts,
+        "top_products": top_products,
     }
 
 

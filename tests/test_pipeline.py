@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake import schemas
-from shoplake.plans import generation_jobs, incremental, jobs, pipeline
+from shoplake.plans import generation_jobs, incremental, jobs, pipeline, reports
 from shoplake.plans.tables import ShopTables
-from shoplake.sources import read_csv
+from shoplake.sources import read_csv, write_csv
 from tests.compare import rows_of
 
 
@@ -21,6 +21,30 @@ def test_cleaning_run_stores_exact_tables_and_replaces_them(spark, data_dir, scr
         assert rows_of(read_csv(spark, f"{scratch}/{name}", schema)) == rows_of(getattr(tables, name))
 
 
+def test_summaries_parse_the_stored_orders_once(spark, data_dir, scratch, monkeypatch):
+    plans = {}
+
+    def watched(df, path, columns=None):
+        plans[path.rsplit("/", 1)[-1]] = df._jdf.queryExecution().executedPlan().toString()
+        write_csv(df, path, columns)
+
+    monkeypatch.setattr(pipeline, "write_csv", watched)
+    written = pipeline.run_cleaning(ShopTables(spark, data_dir), scratch)
+    for name in ("table_row_counts", "top_products"):
+        assert "InMemoryTableScan" in plans[name]
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    expected = reports.top_products_named(written["orders"], written["products"])
+    assert rows_of(written["top_products"]) == rows_of(expected)
+
+
+def test_cleaning_run_without_orders_still_writes_its_summaries(spark, data_dir, scratch):
+    tables = ShopTables(spark, data_dir)
+    tables.__dict__["raw_orders"] = tables.raw_orders.where("false")
+    written = pipeline.run_cleaning(tables, scratch)
+    assert written["table_row_counts"].first().orders == 0
+    assert written["top_products"].count() == 0
+
+
 def test_csv_exports_clean_like_parquet_ones(spark, data_dir, scratch):
     tables = ShopTables(spark, data_dir)
     for name, n in (("raw_customers", 2), ("raw_products", 1), ("raw_orders", 3)):
