@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,17 +54,8 @@ class AdmissionStore:
         """The raw order rows in quarantine after ``load``."""
         return self._read("waiting", load)
 
-    def admit(
-        self, load: int, new_orders: DataFrame | None, customers: DataFrame, products: DataFrame, as_of: dt.datetime = AS_OF
-    ) -> DataFrame:
-        """Run one load, numbered from 1: new raw rows and waiting ones join the table if their keys are known.
-
-        Of several rows with one order id the one with the lowest ``load_seq``
-        stays, also when a later row was stored before.  Returns the table.
-        """
-        incoming = [rows for rows in (new_orders, self.waiting(load - 1) if load > 1 else None) if rows is not None]
-        incoming = incoming[0] if len(incoming) == 1 else incoming[0].unionByName(incoming[1])
-        known = cleaning.known_orders(incoming, as_of_literal(as_of), customers, products)
+    def _store_load(self, load: int, incoming: DataFrame, known: DataFrame) -> None:
+        """Write the tables of one load; ``known`` holds the ``incoming`` rows whose keys are known, cleaned."""
         first = keep_first(known, ["order_id"]).select(*schemas.ORDER_COLUMNS)
         stored = self.orders(load - 1)
         if stored is not None:
@@ -80,6 +72,23 @@ class AdmissionStore:
             replaced = stored.join(admitted.select("order_id"), "order_id", "left_semi").select(schemas.LOAD_SEQ)
         self._write(replaced, "replaced", load)
         self._write(incoming.join(known.select(schemas.LOAD_SEQ), schemas.LOAD_SEQ, "left_anti"), "waiting", load)
+
+    def admit(
+        self, load: int, new_orders: DataFrame | None, customers: DataFrame, products: DataFrame, as_of: dt.datetime = AS_OF
+    ) -> DataFrame:
+        """Run one load, numbered from 1: new raw rows and waiting ones join the table if their keys are known.
+
+        Of several rows with one order id the one with the lowest ``load_seq``
+        stays, also when a later row was stored before.  Returns the table.
+        """
+        incoming = [rows for rows in (new_orders, self.waiting(load - 1) if load > 1 else None) if rows is not None]
+        incoming = incoming[0] if len(incoming) == 1 else incoming[0].unionByName(incoming[1])
+        # Both the admitted and the waiting rows follow from the known ones, so the keys are checked once.
+        known = cleaning.known_orders(incoming, as_of_literal(as_of), customers, products).persist(StorageLevel.DISK_ONLY)
+        try:
+            self._store_load(load, incoming, known)
+        finally:
+            known.unpersist()
         return self.orders(load)
 
 

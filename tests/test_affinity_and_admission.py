@@ -9,7 +9,7 @@ import pytest
 
 from shoplake.plans import admission, affinity, cleaning, jobs
 from shoplake.plans.tables import ShopTables
-from tests.compare import assert_same, duckdb_over
+from tests.compare import assert_same, duckdb_over, rows_of
 
 
 def brute_force(orders, days=30):
@@ -79,6 +79,27 @@ def test_waiting_orders_replace_later_rows_and_loads_can_be_repeated(spark, data
     assert held(store.admit(2, None, later, products)) == after
 
 
+def test_a_load_checks_the_keys_once_and_keeps_odd_rows_waiting(spark, data_dir, scratch, monkeypatch):
+    raw = ShopTables(spark, data_dir).raw_orders
+    rows = [order(1, "a", "1.0"), order(2, "b", None), order(3, "c", "x"), order(4, None, "1"), order(5, "", "1"), order(6, "d", "1", None)]
+    rows = spark.createDataFrame(rows, raw.schema)
+    products = spark.createDataFrame([(5, 2)], "product_id bigint, price int").selectExpr("product_id", "cast(price as decimal(18,2)) price")
+    customers = spark.createDataFrame([(1,), (1,)], "customer_id bigint")
+    store = admission.AdmissionStore(spark, f"{scratch}/orders")
+    write, plans = store._write, {}
+
+    def watched(rows, name, load):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        write(rows, name, load)
+
+    monkeypatch.setattr(store, "_write", watched)
+    table = store.admit(1, rows, customers, products)
+    assert sorted((r.load_seq, r.order_id) for r in table.collect()) == [(1, "a"), (4, "")]
+    assert rows_of(store.waiting(1)) == rows_of(rows.where("load_seq in (2, 3, 6)"))
+    assert "InMemoryTableScan" in plans["orders"] and "InMemoryTableScan" in plans["waiting"]
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_all_keys_known_at_once_equals_the_batch_cleaner(spark, data_dir, scratch):
     t = ShopTables(spark, data_dir)
     table = admission.AdmissionStore(spark, f"{scratch}/orders").admit(1, t.raw_orders, t.customers, t.products)
